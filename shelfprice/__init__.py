@@ -7,3 +7,4 @@ loads, all written as DataFrame jobs.
 """
 
 __version__ = "0.1.0"
+

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from .. import schemas as S
 from ..functions import fields as FX
 from ..functions.joins import bounded_broadcast
+from ..session import ship_package
 
 DATASET = ["dump", "dataset"]
 
@@ -309,6 +310,7 @@ def load_gate(datasets: DataFrame, lines_kept: DataFrame, prices: DataFrame,
         .distinct()
         .groupBy(*DATASET).agg(F.collect_set("_earlier").alias("earlier"))
     )
+    ship_package()
     resolved = (
         local.join(pairs, DATASET, "left")
         .select(*DATASET, "valid", "earlier")

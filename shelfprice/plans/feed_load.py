@@ -154,6 +154,7 @@ def feed_load(spark: SparkSession, lines: DataFrame, rules: DataFrame, lake_root
 # ------------------------------------------------------------ lake access
 
 _LOADED: dict[tuple[str, str], str] = {}
+STAGE_DIR = "_stage"
 
 
 def lake_for(spark: SparkSession, lines_root: str) -> str:
@@ -168,7 +169,8 @@ def lake_for(spark: SparkSession, lines_root: str) -> str:
         root = os.path.join(checkpoint_root(spark), f"shelfprice-lake-{tag}-{key[0]}")
         from ..sources.tables import read_table
         feed_load(spark, read_table(spark, lines_root, "feed_lines"),
-                  read_table(spark, lines_root, "merchant_rules"), root)
+                  read_table(spark, lines_root, "merchant_rules"), root,
+                  stage=os.path.join(root, STAGE_DIR))
         _LOADED[key] = root
     return _LOADED[key]
 
@@ -177,3 +179,10 @@ def lake_table(spark: SparkSession, lake_root: str, name: str) -> DataFrame:
     if name == S.PRODUCTS:
         return lake.read_versioned(spark, os.path.join(lake_root, S.PRODUCTS))
     return spark.read.parquet(os.path.join(lake_root, name))
+
+
+def staged_tables(spark: SparkSession, lake_root: str) -> dict:
+    """The typed rows and dataset facts staged by the load that built ``lake_root``."""
+    stage = os.path.join(lake_root, STAGE_DIR)
+    names = ["prices", "stores", "banners", "files", "datasets", "exclusion", "manifest"]
+    return {n: spark.read.parquet(os.path.join(stage, n)) for n in names}
