@@ -364,3 +364,21 @@ def product_catalog_merge(old: DataFrame | None, new: DataFrame) -> DataFrame:
         return new
     key = ["id_comercio", "id_producto"]
     return old.unionByName(new.join(old.select(*key), key, "left_anti"), allowMissingColumns=True)
+
+
+# DuckDB statement of the completeness check over the file table, used to test it.
+DIRECTORY_COMPLETENESS_SQL = """
+WITH d AS (
+  SELECT dump, dataset, list(DISTINCT file) AS present
+  FROM feed_files
+  WHERE file IN ('productos.csv', 'sucursales.csv', 'comercio.csv')
+  GROUP BY dump, dataset),
+m AS (
+  SELECT dump, dataset,
+         list_sort(list_filter(['comercio.csv', 'productos.csv', 'sucursales.csv'],
+                               x -> NOT list_contains(present, x))) AS missing
+  FROM d)
+SELECT dump, dataset, missing, len(missing) = 0 AS complete,
+       bool_or(len(missing) = 0) OVER (PARTITION BY dump) AS dump_valid
+FROM m
+"""

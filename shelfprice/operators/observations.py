@@ -209,3 +209,40 @@ def observations_append(batch: DataFrame, path: str, batch_id: str) -> None:
 
 def as_timestamp(value) -> dt.datetime:
     return value if isinstance(value, dt.datetime) else dt.datetime.fromisoformat(str(value))
+
+
+# DuckDB statements of the log queries, used to test them.
+DISTINCT_EAN_COUNT_SQL = "SELECT count(DISTINCT ean) AS n FROM observations"
+
+_HOST_SQL = "lower(regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.-]*://([^@/?#]*@)?([^/:?#]*)', 2))"
+
+NEWEST_PRICE_PER_EAN_AND_RETAILER_SQL = f"""
+SELECT ean, retailer, id, fetched_at, precio_centavos, in_stock
+FROM (SELECT o.*, h.retailer,
+             row_number() OVER (PARTITION BY o.ean, h.retailer ORDER BY o.fetched_at DESC, o.id DESC) AS rn
+      FROM observations o JOIN retailer_hosts h ON {_HOST_SQL} = lower(h.host)) t
+WHERE rn = 1
+"""
+
+NEWEST_NAMED_WITH_IMAGE_SQL = """
+SELECT ean, id, fetched_at, name, image_url
+FROM (SELECT *, row_number() OVER (PARTITION BY ean ORDER BY fetched_at DESC, id DESC) AS rn
+      FROM observations
+      WHERE name IS NOT NULL AND name <> '' AND image_url IS NOT NULL AND image_url <> '') t
+WHERE rn = 1
+"""
+
+NEWEST_ROWS_THEN_NAMED_SQL = """
+SELECT id, ean,
+       CASE WHEN regexp_full_match(ean, '[0-9]{1,19}') THEN TRY_CAST(ean AS BIGINT) END AS ean_int,
+       fetched_at, name, image_url, precio_centavos
+FROM observations o
+WHERE fetched_at = (SELECT max(fetched_at) FROM observations o2 WHERE o2.ean = o.ean)
+  AND name IS NOT NULL
+"""
+
+HISTORY_IN_ORDER_SQL = """
+SELECT ean, row_number() OVER (PARTITION BY ean ORDER BY fetched_at, id) AS seq,
+       id, fetched_at, precio_centavos, in_stock, url, parser_version
+FROM observations
+"""

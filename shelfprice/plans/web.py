@@ -293,3 +293,42 @@ def approx_distinct_products(spark: SparkSession, root: str) -> DataFrame:
         F.approx_count_distinct("ean", 0.005).alias("estimate")).select(
         F.lit("web").alias("source"), F.col("estimate").cast("long"))
     return lake_est.unionByName(web_est)
+
+
+# ------------------------------------------------------------ daily cycle
+
+def observations_daily_cycle(spark: SparkSession, root: str, state_root: str | None = None) -> DataFrame:
+    """One daily web cycle over the stored captures.
+
+    Registers discovered URLs into a new registry version, extracts
+    observations from the product pages, appends the accepted ones to the
+    day-partitioned log (once, however often the cycle is re-run for the same
+    captures) and refreshes the observation-name index as a new version.
+    Returns one row per step with the number of rows it wrote.
+    """
+    state = state_root or scratch_dir(spark, "daily-cycle")
+    registry = O.url_registry_upsert(_t(spark, root, "url_registry"), discovered_urls(spark, root),
+                                     REGISTRY_AS_OF)
+    reg_path = lake.write_versioned(spark, registry, os.path.join(state, "url_registry"))
+    extracted = W.observations_extract(_t(spark, root, "captures"), _t(spark, root, "retailer_hosts"))
+    ex_path = os.path.join(state, "extracted")
+    extracted.write.mode("overwrite").parquet(ex_path)
+    extracted = spark.read.parquet(ex_path)
+    accepted = (extracted.filter(F.col("error").isNull())
+                .withColumn("id", F.xxhash64("url", "fetched_at"))
+                .drop("capture_id", "retailer", "error"))
+    log_path = os.path.join(state, "observations")
+    O.observations_append(accepted, log_path, "captures")
+    log = O.read_log(spark, log_path)
+    index = SR.name_index(_t(spark, root, "observations").unionByName(
+        log.select(*[f.name for f in O.OBSERVATION_SCHEMA.fields])))
+    idx_path = lake.write_versioned(spark, index, os.path.join(state, "name_index"))
+    counts = [("url_registry", spark.read.parquet(reg_path)),
+              ("observations_extracted", extracted),
+              ("observations_appended", log),
+              ("name_index", spark.read.parquet(idx_path))]
+    out = None
+    for step, df in counts:
+        row = df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(step).alias("step"), "n_rows")
+        out = row if out is None else out.unionByName(row)
+    return out
