@@ -376,7 +376,7 @@ WITH d AS (
 m AS (
   SELECT dump, dataset,
          list_sort(list_filter(['comercio.csv', 'productos.csv', 'sucursales.csv'],
-                               x -> NOT list_contains(present, x))) AS missing
+                               lambda x: NOT list_contains(present, x))) AS missing
   FROM d)
 SELECT dump, dataset, missing, len(missing) = 0 AS complete,
        bool_or(len(missing) = 0) OVER (PARTITION BY dump) AS dump_valid
