@@ -38,6 +38,28 @@ def dataset_discover(lines: DataFrame) -> DataFrame:
     )
 
 
+def dataset_facts(lines: DataFrame) -> DataFrame:
+    """Per directory in one pass: name-derived facts, whether it has price lines, its CUIT.
+
+    The CUIT is field 3 of the first data line of the merchant file, split on
+    ``|`` or ``;``. One aggregation over the line table (combined map-side)
+    serves both discovery and the merchant rules.
+    """
+    banner_data = ((F.col("file") == S.BANNER_FILE) & (F.col("line_no") > 1)
+                   & ~FX.is_blank_or_footer(F.col("text")))
+    per_dir = lines.groupBy(*DATASET).agg(
+        F.max((F.col("file") == S.PRODUCT_FILE).cast("int")).alias("_p"),
+        F.min_by(F.when(banner_data, F.col("text")), F.when(banner_data, F.col("line_no"))).alias("_t"))
+    cuit = F.trim(FX.field(F.split("_t", "[|;]", -1), 3))
+    return per_dir.select(
+        "dump", "dataset",
+        FX.merchant_id_in("dataset").alias("id_comercio"),
+        FX.first_date_in("dataset").alias("dataset_date"),
+        FX.first_date_in("dump").alias("snapshot_date"),
+        (F.col("_p") == 1).alias("has_prices"),
+        F.when(cuit != "", cuit).alias("cuit"))
+
+
 def dataset_completeness(files: DataFrame) -> DataFrame:
     """Which directories hold all three required files; a dump needs one complete one."""
     required = F.array(*[F.lit(f) for f in S.REQUIRED_FILES])

@@ -26,36 +26,34 @@ MANIFEST_COLUMNS = ["dump", "dataset", "id_comercio", "dataset_date", "snapshot_
                     "status", "reason", "n_prices", "n_stores", "n_banners"]
 
 
+def _stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def stage_typed(spark: SparkSession, lines: DataFrame, rules: DataFrame, stage: str) -> dict:
-    """Repair, de-duplicate and type the lines of kept datasets; write them once.
+    """Repair, de-duplicate and type the lines of kept datasets, staging each step once.
 
-    Returns the staged typed tables read back from ``stage`` (a folder under the
-    checkpoint root), which cuts the lineage: gating, writing and the catalog
-    all read the staged rows instead of re-parsing the feed.
+    Written stages (under ``stage``, a folder below the checkpoint root) cut the
+    lineage: one pass over the feed finds every directory's facts and CUIT, one
+    pass writes the repaired and de-duplicated lines, and the three typed
+    tables are read from those staged lines instead of re-parsing the feed.
     """
-    datasets = I.dataset_discover(lines)
-    cuits = I.dataset_cuit(lines)
+    facts = _stage(spark, I.dataset_facts(lines), os.path.join(stage, "facts"))
+    datasets = facts.filter("has_prices").select(
+        "dump", "dataset", "id_comercio", "dataset_date", "snapshot_date")
+    cuits = facts.select(*DATASET, "cuit")
     exclusion = I.provider_exclude(datasets.select(*DATASET), cuits, rules)
-    kept = exclusion.filter(~F.col("skipped")).select(*DATASET)
+    out = {"datasets": _stage(spark, datasets, os.path.join(stage, "datasets")),
+           "exclusion": _stage(spark, exclusion, os.path.join(stage, "exclusion"))}
+    kept = out["exclusion"].filter(~F.col("skipped")).select(*DATASET)
     kept_lines = lines.join(kept, DATASET, "left_semi")
     repaired = I.feed_repair(kept_lines, cuits, rules).drop("repaired")
-    deduped = I.feed_dedup_first(repaired, cuits, rules)
-    typed = {
-        "prices": I.prices_scan(deduped),
-        "stores": I.stores_scan(deduped),
-        "banners": I.banners_scan(deduped),
-    }
-    out = {}
-    for name, df in typed.items():
-        path = os.path.join(stage, name)
-        df.write.mode("overwrite").parquet(path)
-        out[name] = spark.read.parquet(path)
-    files = deduped.select(*DATASET, "file").distinct()
-    files.write.mode("overwrite").parquet(os.path.join(stage, "files"))
-    out["files"] = spark.read.parquet(os.path.join(stage, "files"))
-    for name, df in (("datasets", datasets), ("exclusion", exclusion)):
-        df.write.mode("overwrite").parquet(os.path.join(stage, name))
-        out[name] = spark.read.parquet(os.path.join(stage, name))
+    deduped = _stage(spark, I.feed_dedup_first(repaired, cuits, rules), os.path.join(stage, "lines"))
+    out["prices"] = _stage(spark, I.prices_scan(deduped), os.path.join(stage, "prices"))
+    out["stores"] = _stage(spark, I.stores_scan(deduped), os.path.join(stage, "stores"))
+    out["banners"] = _stage(spark, I.banners_scan(deduped), os.path.join(stage, "banners"))
+    out["files"] = _stage(spark, deduped.select(*DATASET, "file").distinct(), os.path.join(stage, "files"))
     return out
 
 
