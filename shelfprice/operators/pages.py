@@ -77,10 +77,12 @@ def page_meta_offers(captures: DataFrame) -> DataFrame:
     avail = meta_content(b, "product:availability")
     cents = exact_cents(amount)
     stock = F.when(avail == "instock", F.lit(True)).when(avail == "oos", F.lit(False))
-    error = (F.when(amount.isNotNull() & cents.isNull(), F.lit("bad price"))
-             .when(stock.isNull(), F.lit("bad availability")))
+    price_error = F.when(amount.isNotNull() & cents.isNull(), F.lit("bad price"))
+    stock_error = F.when(stock.isNull(), F.lit("bad availability"))
     return rows.select("capture_id", meta_content(b, "product:retailer_item_id").alias("ean"),
-                       cents.alias("cents"), stock.alias("in_stock"), error.alias("error"))
+                       cents.alias("cents"), stock.alias("in_stock"),
+                       F.coalesce(price_error, stock_error).alias("error"),
+                       price_error.alias("price_error"), stock_error.alias("stock_error"))
 
 
 # ------------------------------------------------------------------ JSON-LD
@@ -326,7 +328,8 @@ def observations_extract(captures: DataFrame, hosts: DataFrame) -> DataFrame:
     meta = page_meta_offers(pages).select("capture_id", F.col("ean").alias("m_ean"),
                                           F.col("cents").alias("m_cents"),
                                           F.col("in_stock").alias("m_stock"),
-                                          F.col("error").alias("m_err"))
+                                          F.col("error").alias("m_err"),
+                                          F.col("price_error").alias("m_price_err"))
     ld = page_json_ld_products(pages).select("capture_id", F.col("name").alias("j_name"),
                                              F.col("image").alias("j_image"),
                                              F.col("sku").alias("j_sku"),
@@ -352,7 +355,7 @@ def observations_extract(captures: DataFrame, hosts: DataFrame) -> DataFrame:
     ld_err = F.when(state_no_ld_ok, F.lit(None)).otherwise(F.col("j_err"))
     error = (F.when(r == "markup", F.col("x_err"))
              .when(r == "state", F.coalesce(F.col("s_err"), F.col("m_err"), ld_err))
-             .when(r == "meta", F.coalesce(F.col("m_err"),
+             .when(r == "meta", F.coalesce(F.col("m_price_err"),
                                            F.when(F.col("m_ean").isNull() | (F.col("m_ean") == ""), F.lit("no ean")),
                                            F.col("j_err")))
              .when(r == "sku", F.coalesce(F.col("m_err"), F.col("j_err"),

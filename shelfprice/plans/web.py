@@ -88,7 +88,8 @@ def page_route(spark: SparkSession, root: str) -> DataFrame:
 
 
 def page_meta_offers(spark: SparkSession, root: str) -> DataFrame:
-    return W.page_meta_offers(_t(spark, root, "captures"))
+    return W.page_meta_offers(_t(spark, root, "captures")).select(
+        "capture_id", "ean", "cents", "in_stock", "error")
 
 
 def page_json_ld_products(spark: SparkSession, root: str) -> DataFrame:
