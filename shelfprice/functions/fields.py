@@ -18,7 +18,7 @@ DECIMAL_PATTERN = r"^\s*[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\s*$"
 # Any number a validator accepts: decimal with optional fraction and exponent.
 NUMBER_PATTERN = r"^\s*[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*$"
 # A near-blank line: only spaces, NUL characters and the entity &#032;.
-NEAR_BLANK_STRIP = "&#032;|[ \\u0000]"
+NEAR_BLANK_LINE = "^(?:&#032;|[ \\u0000])*$"
 # The "last updated" footer word, with the accent optional or mis-decoded.
 FOOTER_START = '(?iu)^"?(?:u|ú|Ãš)ltima'
 
@@ -78,7 +78,7 @@ def type_failed(raw: Column, typed: Column) -> Column:
 
 
 def is_near_blank(text) -> Column:
-    return F.regexp_replace(_col(text), NEAR_BLANK_STRIP, "") == ""
+    return _col(text).rlike(NEAR_BLANK_LINE)
 
 
 def is_footer_like(text) -> Column:

@@ -7,6 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ..functions.partitioning import spread as _spread
+
+# Tables whose rows are parsed with regexes and field splits (feed lines,
+# stored HTTP bodies); their scans are spread over all cores when small.
+PARSED_TABLES = frozenset({"feed_lines", "captures"})
+
 
 def _as_instants(schema: T.StructType) -> T.StructType:
     """The same schema with wall-clock timestamps read as instants.
@@ -28,6 +34,5 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     path = os.path.join(root, f"{name}.parquet")
     found = spark.read.parquet(path).schema
     wanted = _as_instants(found)
-    if wanted == found:
-        return spark.read.parquet(path)
-    return spark.read.schema(wanted).parquet(path)
+    df = spark.read.parquet(path) if wanted == found else spark.read.schema(wanted).parquet(path)
+    return _spread(df) if name in PARSED_TABLES else df
