@@ -318,3 +318,117 @@ def feed_vs_web_prices(store_prices: DataFrame, web_latest: DataFrame) -> DataFr
 
 def as_date(value) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))
+
+
+# DuckDB statements of the same queries over the lake tables (``prices``,
+# ``stores``, ``banners`` and the dataset manifest ``datasets``, registered as
+# views), used to test them.
+_NEWEST_STORE_PRICES = """
+WITH d AS (SELECT max(snapshot_date) AS dt FROM prices),
+sp AS (
+  SELECT p.*, s.sucursales_nombre, s.sucursales_provincia, s.sucursales_latitud, s.sucursales_longitud,
+         b.comercio_bandera_nombre, b.comercio_cuit
+  FROM prices p, d
+  JOIN stores s ON s.snapshot_date = p.snapshot_date AND s.id_comercio = p.id_comercio
+              AND s.id_bandera = p.id_bandera AND s.id_sucursal = p.id_sucursal
+  JOIN banners b ON b.snapshot_date = p.snapshot_date AND b.id_comercio = p.id_comercio
+              AND b.id_bandera = p.id_bandera
+  WHERE p.snapshot_date = d.dt)
+"""
+
+NEWEST_PRICES_WITH_STORE_AND_BANNER_SQL = _NEWEST_STORE_PRICES + """
+SELECT id_producto, id_comercio, id_bandera, id_sucursal, productos_precio_lista, sucursales_nombre,
+       sucursales_provincia, sucursales_latitud, sucursales_longitud, comercio_bandera_nombre,
+       comercio_cuit, snapshot_date
+FROM sp
+"""
+
+ROW_AND_PRODUCT_COUNTS_SQL = """
+SELECT count(*) AS total, count(DISTINCT id_producto) AS unique_products FROM prices
+"""
+
+STORE_SERIES_WITH_CURRENT_PRICE_SQL = """
+WITH r AS (
+  SELECT p.id_comercio, p.id_bandera, p.id_sucursal, p.id_producto, p.snapshot_date, p.productos_precio_lista
+  FROM prices p JOIN stores s USING (snapshot_date, id_comercio, id_bandera, id_sucursal)
+  WHERE p.snapshot_date IS NOT NULL)
+SELECT *,
+       last(productos_precio_lista) OVER w AS current_price,
+       count(DISTINCT snapshot_date) OVER (PARTITION BY id_comercio, id_bandera, id_sucursal, id_producto) AS n_points
+FROM r
+WINDOW w AS (PARTITION BY id_comercio, id_bandera, id_sucursal, id_producto ORDER BY snapshot_date
+             ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+"""
+
+POSITION_IN_PRODUCT_RANGE_SQL = _NEWEST_STORE_PRICES + """
+SELECT id_producto, id_comercio, id_bandera, id_sucursal,
+       count(productos_precio_lista) OVER w AS n, min(productos_precio_lista) OVER w AS lo,
+       max(productos_precio_lista) OVER w AS hi,
+       CASE WHEN productos_precio_lista IS NULL THEN NULL
+            WHEN max(productos_precio_lista) OVER w = min(productos_precio_lista) OVER w THEN 0.0
+            ELSE (productos_precio_lista - min(productos_precio_lista) OVER w)::DOUBLE
+                 / (max(productos_precio_lista) OVER w - min(productos_precio_lista) OVER w)::DOUBLE
+       END AS position
+FROM sp WINDOW w AS (PARTITION BY id_producto)
+"""
+
+PRICES_WITHIN_DECILE_FENCES_SQL = _NEWEST_STORE_PRICES + """,
+r AS (SELECT *, row_number() OVER (PARTITION BY id_producto ORDER BY productos_precio_lista) - 1 AS pos,
+             count(*) OVER (PARTITION BY id_producto) AS n
+      FROM sp WHERE productos_precio_lista IS NOT NULL),
+b AS (SELECT id_producto,
+             max(CASE WHEN pos = floor(0.1 * n) THEN productos_precio_lista END) AS lo,
+             max(CASE WHEN pos = floor(0.9 * n) THEN productos_precio_lista END) AS hi
+      FROM r GROUP BY id_producto)
+SELECT r.id_producto, id_comercio, id_bandera, id_sucursal, productos_precio_lista
+FROM r JOIN b USING (id_producto)
+WHERE productos_precio_lista >= lo - 1.5 * (hi - lo) AND productos_precio_lista <= hi + 1.5 * (hi - lo)
+"""
+
+PRICE_GRID_CELLS_SQL = _NEWEST_STORE_PRICES + """
+SELECT id_producto, floor(sucursales_latitud::DOUBLE / 0.5)::BIGINT AS cell_lat,
+       floor(sucursales_longitud::DOUBLE / 0.5)::BIGINT AS cell_lon, count(*) AS n,
+       sum(productos_precio_lista)::DECIMAL(20,2) AS sum_price,
+       avg(productos_precio_lista::DOUBLE) AS mean_price
+FROM sp
+WHERE sucursales_latitud IS NOT NULL AND sucursales_longitud IS NOT NULL
+  AND productos_precio_lista IS NOT NULL
+GROUP BY ALL
+"""
+
+PRICE_CHANGES_BETWEEN_DATES_SQL = """
+WITH r AS (
+  SELECT id_comercio, id_bandera, id_sucursal, id_producto, snapshot_date, productos_precio_lista AS price,
+         lag(productos_precio_lista) OVER w AS prev_price, lag(snapshot_date) OVER w AS prev_date
+  FROM prices WHERE productos_precio_lista IS NOT NULL
+  WINDOW w AS (PARTITION BY id_comercio, id_bandera, id_sucursal, id_producto ORDER BY snapshot_date))
+SELECT id_comercio, id_bandera, id_sucursal, id_producto, snapshot_date, prev_date, prev_price, price,
+       (price - prev_price)::DOUBLE / prev_price::DOUBLE AS pct
+FROM r WHERE prev_price IS NOT NULL AND price <> prev_price
+"""
+
+MERCHANT_DAY_COUNTS_SQL = """
+SELECT id_comercio, snapshot_date, count(DISTINCT (id_bandera, id_sucursal)) AS n_stores,
+       count(DISTINCT id_producto) AS n_products, count(*) AS n_prices,
+       avg(productos_precio_lista::DOUBLE) AS avg_price
+FROM prices GROUP BY ALL
+"""
+
+RECENT_OR_FLAGGED_OLD_PRICES_SQL = """
+WITH r AS (SELECT p.* FROM prices p
+           JOIN stores s USING (snapshot_date, id_comercio, id_bandera, id_sucursal)
+           JOIN banners b USING (snapshot_date, id_comercio, id_bandera)),
+f AS (SELECT *, max(snapshot_date) OVER (PARTITION BY id_producto) > DATE '2024-09-16' - 5 AS recent FROM r),
+k AS (SELECT * FROM f WHERE NOT recent OR snapshot_date > DATE '2024-09-16' - 5)
+SELECT id_producto, id_comercio, id_bandera, id_sucursal, snapshot_date, productos_precio_lista,
+       NOT recent AS old,
+       (DATE '2024-09-16' - max(snapshot_date) OVER (PARTITION BY id_producto))::INT AS age_days
+FROM k
+"""
+
+NEWEST_RECENT_DATASETS_SQL = """
+WITH r AS (SELECT * FROM datasets WHERE status = 'loaded' AND dataset_date > DATE '2024-09-16' - 5)
+SELECT dataset, id_comercio, dataset_date FROM r
+WHERE dataset_date = (SELECT max(dataset_date) FROM r r2
+                      WHERE r2.id_comercio IS NOT DISTINCT FROM r.id_comercio)
+"""
