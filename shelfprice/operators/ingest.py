@@ -404,3 +404,45 @@ SELECT dump, dataset, missing, len(missing) = 0 AS complete,
        bool_or(len(missing) = 0) OVER (PARTITION BY dump) AS dump_valid
 FROM m
 """
+
+
+# DuckDB statements of the ingestion steps over the raw line table, used to test them.
+_IGNORED_LINE = """(regexp_replace(text, '&#032;|[ \\x00]', '', 'g') = ''
+     OR (NOT regexp_matches(text, '[|;]') AND regexp_matches(text, '^"?([uUúÚ]|Ãš)(?i:ltima)')))"""
+
+_DATASET_CUITS = """cuits AS (
+  SELECT dump, dataset, NULLIF(trim(regexp_split_to_array(arg_min(text, line_no), '[|;]')[3]), '') AS cuit
+  FROM feed_lines WHERE file = 'comercio.csv' AND line_no > 1 AND NOT """ + _IGNORED_LINE + """
+  GROUP BY dump, dataset)"""
+
+LINES_WITHOUT_FOOTERS_SQL = """
+SELECT dump, dataset, file, line_no, text FROM feed_lines WHERE NOT """ + _IGNORED_LINE
+
+DATASETS_FROM_NAMES_SQL = """
+SELECT DISTINCT dump, dataset,
+       TRY_CAST(NULLIF(regexp_extract(dataset, 'comercio-sepa-([0-9]+)', 1), '') AS INTEGER) AS id_comercio,
+       list_filter(list_transform(regexp_extract_all(dataset, '([0-9]{4}-[0-9]{2}-[0-9]{2})', 1),
+                                  lambda x: try_strptime(x, '%Y-%m-%d')::DATE),
+                   lambda x: x IS NOT NULL)[1] AS dataset_date,
+       list_filter(list_transform(regexp_extract_all(dump, '([0-9]{4}-[0-9]{2}-[0-9]{2})', 1),
+                                  lambda x: try_strptime(x, '%Y-%m-%d')::DATE),
+                   lambda x: x IS NOT NULL)[1] AS snapshot_date
+FROM feed_lines WHERE file = 'productos.csv'
+"""
+
+BLOCKED_DATASETS_SQL = "WITH " + _DATASET_CUITS + """,
+ds AS (SELECT DISTINCT dump, dataset FROM feed_lines WHERE file = 'productos.csv'),
+bl AS (SELECT cuit, min(reason) AS reason FROM merchant_rules WHERE rule = 'block' GROUP BY cuit)
+SELECT ds.dataset, c.cuit, bl.cuit IS NOT NULL AS skipped, bl.reason
+FROM ds LEFT JOIN cuits c USING (dump, dataset) LEFT JOIN bl ON bl.cuit = c.cuit
+"""
+
+FIRST_LINE_PER_RAW_KEY_SQL = "WITH " + _DATASET_CUITS + """,
+p AS (SELECT l.dump, l.dataset, l.line_no, l.text,
+             c.cuit IN (SELECT cuit FROM merchant_rules WHERE rule = 'dedup') AS dd
+      FROM feed_lines l LEFT JOIN cuits c USING (dump, dataset)
+      WHERE l.file = 'productos.csv' AND NOT """ + _IGNORED_LINE + """),
+k AS (SELECT *, row_number() OVER (PARTITION BY dump, dataset,
+          array_to_string(string_split(text, '|')[1:4], '|') ORDER BY line_no) AS rn FROM p)
+SELECT dataset, line_no, text FROM k WHERE NOT coalesce(dd, false) OR rn = 1
+"""

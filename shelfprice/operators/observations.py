@@ -246,3 +246,14 @@ SELECT ean, row_number() OVER (PARTITION BY ean ORDER BY fetched_at, id) AS seq,
        id, fetched_at, precio_centavos, in_stock, url, parser_version
 FROM observations
 """
+
+PRICE_POINTS_PER_EAN_AND_HOST_SQL = """
+WITH o AS (SELECT *, NULLIF(lower(regexp_extract(
+                   url, '^[A-Za-z][A-Za-z0-9+.-]*://(?:[^@/?#]*@)?([^/:?#]*)', 1)), '') AS host
+           FROM observations)
+SELECT ean, host,
+       coalesce(list({'fetched_at': fetched_at,
+                      'price': (precio_centavos::DECIMAL(20,0) / 100)::DECIMAL(20,2)}
+                     ORDER BY fetched_at, id) FILTER (WHERE precio_centavos IS NOT NULL), []) AS points
+FROM o GROUP BY ean, host
+"""

@@ -1,6 +1,7 @@
 """Queries that DuckDB can state are compared with their reference SQL,
 on the small tables and on the copy with nulls, repeated rows and keys."""
 
+import datetime
 import os
 
 import pytest
@@ -12,6 +13,12 @@ from conftest import duck, rows
 
 CASES = [
     (feed.dataset_completeness, ingest.DIRECTORY_COMPLETENESS_SQL, ["feed_files"]),
+    (feed.feed_strip_footer, ingest.LINES_WITHOUT_FOOTERS_SQL, ["feed_lines"]),
+    (feed.dataset_discover, ingest.DATASETS_FROM_NAMES_SQL, ["feed_lines"]),
+    (feed.provider_exclude, ingest.BLOCKED_DATASETS_SQL, ["feed_lines", "merchant_rules"]),
+    (feed.feed_dedup_first, ingest.FIRST_LINE_PER_RAW_KEY_SQL, ["feed_lines", "merchant_rules"]),
+    (feed.check_footer, validate.LAST_LINE_IS_FOOTER_SQL, ["feed_lines"]),
+    (web.retailer_price_series, observations.PRICE_POINTS_PER_EAN_AND_HOST_SQL, ["observations"]),
     (feed.check_tabs, validate.TAB_LINES_PER_DATASET_SQL, ["feed_lines"]),
     (feed.check_province, validate.BAD_PROVINCE_LINES_SQL, ["feed_lines"]),
     (feed.check_product_id_numeric, validate.NON_NUMERIC_PRODUCT_IDS_SQL, ["feed_lines"]),
@@ -28,7 +35,13 @@ CASES = [
 
 def _norm(v):
     if isinstance(v, list):
-        return tuple(v)
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
+    if hasattr(v, "asDict"):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, datetime.datetime):
+        return v.replace(tzinfo=None)
     return v
 
 
