@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.joins import bounded_broadcast
+from ..functions.ranking import row_number_spread
 
 K1 = 1.2
 B = 0.75
@@ -87,7 +88,12 @@ def brand_rollup(products: DataFrame) -> DataFrame:
 
 
 def product_search(products: DataFrame, scores: DataFrame) -> DataFrame:
-    """One row per query and matching product, ranked by merchant count then score."""
+    """One row per query and matching product, ranked by merchant count then score.
+
+    Every match is ranked (no cap), so the rank is computed over a
+    range-partitioned sort rather than one window per query: a query matching
+    most of the catalog still spreads over many tasks.
+    """
     per_product = (products.groupBy("id_producto")
                    .agg(F.count(F.lit(1)).alias("n_merchants"),
                         F.array_sort(F.collect_set("productos_descripcion")).alias("descriptions"),
@@ -97,8 +103,8 @@ def product_search(products: DataFrame, scores: DataFrame) -> DataFrame:
     best = (scores.filter(F.col("score") > 0).groupBy("query_id", "id_producto")
             .agg(F.max("score").alias("score")))
     j = best.join(per_product, "id_producto").join(labels, "id_producto")
-    w = Window.partitionBy("query_id").orderBy(F.desc("n_merchants"), F.desc("score"), F.asc("id_producto"))
-    return j.withColumn("rank", F.row_number().over(w).cast("int")).select(
+    ranked = row_number_spread(j, ["query_id"], [F.desc("n_merchants"), F.desc("score"), F.asc("id_producto")])
+    return ranked.withColumn("rank", F.col("rank").cast("int")).select(
         "query_id", "id_producto", F.round("score", 6).alias("score"), "n_merchants", "descriptions",
         "brands", "brand_label", "rank")
 
