@@ -69,20 +69,24 @@ def exact_cents(amount: Column) -> Column:
                   (a.try_cast("decimal(20,2)") * F.lit(100)).cast("bigint"))
 
 
-def page_meta_offers(captures: DataFrame) -> DataFrame:
-    """Price, availability and EAN from the product meta tags of each page."""
-    rows = ok_pages(captures).filter(F.col("body").contains("<meta"))
-    b = F.col("body")
-    amount = meta_content(b, "product:price:amount")
-    avail = meta_content(b, "product:availability")
+def meta_offer_fields(body: Column) -> dict[str, Column]:
+    """Price, availability and EAN read from a page's product meta tags."""
+    amount = meta_content(body, "product:price:amount")
+    avail = meta_content(body, "product:availability")
     cents = exact_cents(amount)
     stock = F.when(avail == "instock", F.lit(True)).when(avail == "oos", F.lit(False))
     price_error = F.when(amount.isNotNull() & cents.isNull(), F.lit("bad price"))
     stock_error = F.when(stock.isNull(), F.lit("bad availability"))
-    return rows.select("capture_id", meta_content(b, "product:retailer_item_id").alias("ean"),
-                       cents.alias("cents"), stock.alias("in_stock"),
-                       F.coalesce(price_error, stock_error).alias("error"),
-                       price_error.alias("price_error"), stock_error.alias("stock_error"))
+    return {"ean": meta_content(body, "product:retailer_item_id"), "cents": cents, "in_stock": stock,
+            "error": F.coalesce(price_error, stock_error), "price_error": price_error,
+            "stock_error": stock_error}
+
+
+def page_meta_offers(captures: DataFrame) -> DataFrame:
+    """Price, availability and EAN from the product meta tags of each page."""
+    rows = ok_pages(captures).filter(F.col("body").contains("<meta"))
+    f = meta_offer_fields(F.col("body"))
+    return rows.select("capture_id", *[c.alias(n) for n, c in f.items()])
 
 
 # ------------------------------------------------------------------ JSON-LD
@@ -92,12 +96,10 @@ LD_SCHEMA = ("struct<`@type`:string,name:string,image:string,sku:string,"
 LD_IMAGE_LIST = "struct<image:array<string>>"
 
 
-def page_json_ld_products(captures: DataFrame) -> DataFrame:
+def json_ld_fields(body: Column) -> dict[str, Column]:
     """Name, image, SKU and stock from the first parseable Product JSON-LD block."""
-    rows = ok_pages(captures)
     blocks = F.regexp_extract_all(
-        F.col("body"),
-        F.lit(r"(?is)<script[^>]*type\s*=\s*[\"']application/ld\+json[\"'][^>]*>(.*?)</script>"), 1)
+        body, F.lit(r"(?is)<script[^>]*type\s*=\s*[\"']application/ld\+json[\"'][^>]*>(.*?)</script>"), 1)
     parsed = F.transform(blocks, lambda s: F.struct(
         F.from_json(s, LD_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}).alias("j"),
         F.from_json(s, LD_IMAGE_LIST).alias("img"),
@@ -117,9 +119,14 @@ def page_json_ld_products(captures: DataFrame) -> DataFrame:
              .when(j["offers"].isNull() | offers.isNull(), F.lit("missing offers"))
              .when(F.size(offers) == 0, F.lit("empty offers"))
              .when(stock.isNull(), F.lit("bad availability")))
-    return rows.select("capture_id", j["name"].alias("name"),
-                       F.when(~image_is_list, j["image"]).alias("image"),
-                       j["sku"].alias("sku"), stock.alias("in_stock"), error.alias("error"))
+    return {"name": j["name"], "image": F.when(~image_is_list, j["image"]), "sku": j["sku"],
+            "in_stock": stock, "error": error}
+
+
+def page_json_ld_products(captures: DataFrame) -> DataFrame:
+    """Name, image, SKU and stock from the first parseable Product JSON-LD block."""
+    f = json_ld_fields(F.col("body"))
+    return ok_pages(captures).select("capture_id", *[c.alias(n) for n, c in f.items()])
 
 
 # ---------------------------------------------------------------- page state
@@ -127,11 +134,13 @@ def page_json_ld_products(captures: DataFrame) -> DataFrame:
 STATE_SCHEMA = "map<string,struct<__typename:string,cacheId:string,ean:string>>"
 
 
-def page_state_eans(captures: DataFrame) -> DataFrame:
+STATE_TEMPLATE = r"(?is)<template[^>]*data-varname\s*=\s*[\"']__STATE__"
+
+
+def state_ean_fields(body: Column) -> dict[str, Column]:
     """EAN from the embedded ``__STATE__`` object: the product's first SKU entry."""
-    rows = ok_pages(captures).filter(F.col("body").rlike(r"(?is)<template[^>]*data-varname\s*=\s*[\"']__STATE__"))
     raw = F.regexp_extract(
-        F.col("body"),
+        body,
         r"(?is)<template[^>]*data-varname\s*=\s*[\"']__STATE__[\"'][^>]*>\s*(?:<script[^>]*>)?(.*?)(?:</script>\s*)?</template>", 1)
     state = F.from_json(raw, STATE_SCHEMA)
     entries = F.array_sort(F.map_entries(state))
@@ -141,11 +150,19 @@ def page_state_eans(captures: DataFrame) -> DataFrame:
     sku = _first(F.filter(entries, lambda e: (e["value"]["__typename"] == "SKU")
                           & e["key"].startswith(F.concat(F.lit("Product:"), cache))))
     ean = sku["value"]["ean"]
-    error = (F.when(state.isNull(), F.lit("bad state"))
+    error = (F.when(~body.rlike(STATE_TEMPLATE), F.lit("no state"))
+             .when(state.isNull(), F.lit("bad state"))
              .when(product.isNull(), F.lit("no product"))
              .when(cache.isNull() | sku.isNull(), F.lit("no sku"))
              .when(ean.isNull(), F.lit("no ean")))
-    return rows.select("capture_id", F.when(error.isNull(), ean).alias("ean"), error.alias("error"))
+    return {"ean": F.when(error.isNull(), ean), "error": error}
+
+
+def page_state_eans(captures: DataFrame) -> DataFrame:
+    """EAN from the embedded ``__STATE__`` object of pages that hold one."""
+    rows = ok_pages(captures).filter(F.col("body").rlike(STATE_TEMPLATE))
+    f = state_ean_fields(F.col("body"))
+    return rows.select("capture_id", *[c.alias(n) for n, c in f.items()])
 
 
 # -------------------------------------------------------------- SKU answers
@@ -162,22 +179,32 @@ def sku_answers(captures: DataFrame) -> DataFrame:
             .agg(F.max_by("body", F.struct("fetched_at", "capture_id")).alias("answer")))
 
 
+def parsed_sku_answers(answers: DataFrame) -> DataFrame:
+    """(sku, _a): each SKU's newest answer parsed into its result list."""
+    return answers.select("sku", F.from_json("answer", SKU_ANSWER_SCHEMA).alias("_a"))
+
+
+def sku_answer_fields(answer: Column) -> dict[str, Column]:
+    """EAN of the first item of the first result, when all its items agree."""
+    items = _first(answer)["items"]
+    ean = _first(items)["ean"]
+    agree = F.forall(items, lambda i: i["ean"] == ean)
+    error = (F.when(answer.isNull(), F.lit("no sku answer"))
+             .when(F.size(answer) == 0, F.lit("no result"))
+             .when(items.isNull() | (F.size(items) == 0), F.lit("no item"))
+             .when(ean.isNull() | ~F.coalesce(agree, F.lit(False)), F.lit("items disagree")))
+    return {"ean": F.when(error.isNull(), ean), "error": error}
+
+
 def sku_ean_resolve(skus: DataFrame, answers: DataFrame) -> DataFrame:
     """EAN of the first item of the first result for each page's SKU.
 
     ``skus`` has (capture_id, sku). No answer, no result, no item, or items of
     the first result that disagree are errors.
     """
-    parsed = answers.select("sku", F.from_json("answer", SKU_ANSWER_SCHEMA).alias("_a"))
-    j = skus.join(parsed, "sku", "left")
-    items = _first(F.col("_a"))["items"]
-    ean = _first(items)["ean"]
-    agree = F.forall(items, lambda i: i["ean"] == ean)
-    error = (F.when(F.col("_a").isNull(), F.lit("no sku answer"))
-             .when(F.size("_a") == 0, F.lit("no result"))
-             .when(items.isNull() | (F.size(items) == 0), F.lit("no item"))
-             .when(ean.isNull() | ~F.coalesce(agree, F.lit(False)), F.lit("items disagree")))
-    return j.select("capture_id", "sku", F.when(error.isNull(), ean).alias("ean"), error.alias("error"))
+    j = skus.join(parsed_sku_answers(answers), "sku", "left")
+    f = sku_answer_fields(F.col("_a"))
+    return j.select("capture_id", "sku", *[c.alias(n) for n, c in f.items()])
 
 
 # -------------------------------------------------------------- sitemaps
@@ -280,19 +307,22 @@ def peso_text_cents(text: Column) -> Column:
                   (num.try_cast("decimal(20,2)") * F.lit(100)).cast("bigint"))
 
 
-def page_markup_offers(pages: DataFrame, out_of_stock_marker: bool = True) -> DataFrame:
+def markup_offer_fields(m: Column) -> dict[str, Column]:
+    """Typed EAN, price, stock, name and image from the selector texts of a markup page."""
+    cents = peso_text_cents(m["price_text"])
+    missing_ean = m["ean"].isNull() | (m["ean"] == "")
+    return {"ean": F.when(~missing_ean, m["ean"]), "cents": cents, "in_stock": ~m["not_available"],
+            "name": m["name"], "image": m["image"],
+            "error": F.when(missing_ean, F.lit("no ean"))
+            .when(m["price_text"].isNotNull() & cents.isNull(), F.lit("bad price"))}
+
+
+def page_markup_offers(pages: DataFrame) -> DataFrame:
     """EAN, price, stock, name and image from markup pages (already routed)."""
     ship_package()
     rows = ok_pages(pages).withColumn("_m", markup_fields("body"))
-    cents = peso_text_cents(F.col("_m.price_text"))
-    missing_ean = F.col("_m.ean").isNull() | (F.col("_m.ean") == "")
-    stock = ~F.col("_m.not_available") if out_of_stock_marker else F.col("_m.not_available")
-    return rows.select(
-        "capture_id", F.when(~missing_ean, F.col("_m.ean")).alias("ean"), cents.alias("cents"),
-        stock.alias("in_stock"), F.col("_m.name").alias("name"), F.col("_m.image").alias("image"),
-        F.when(missing_ean, F.lit("no ean"))
-        .when(F.col("_m.price_text").isNotNull() & cents.isNull(), F.lit("bad price"))
-        .alias("error"))
+    f = markup_offer_fields(F.col("_m"))
+    return rows.select("capture_id", *[c.alias(n) for n, c in f.items()])
 
 
 # ------------------------------------------------------------ observations
@@ -318,61 +348,58 @@ def observations_extract(captures: DataFrame, hosts: DataFrame) -> DataFrame:
 
     Recipes: ``state`` (EAN from the page state, price and stock from meta
     tags, name and image from JSON-LD; no Product block is an error only when
-    in stock), ``meta`` (EAN and price from meta, the rest from JSON-LD),
-    ``sku`` (EAN through the SKU answer, price and stock from meta, name and
-    image from JSON-LD) and ``markup`` (all from the markup).
+    out of stock is not stated), ``meta`` (EAN and price from meta, the rest
+    from JSON-LD), ``sku`` (EAN through the SKU answer, price and stock from
+    meta, name and image from JSON-LD) and ``markup`` (all from the markup).
+
+    Every reader is a column expression over the page body, so one projection
+    over the product pages computes them all; only markup pages send their
+    body through the Python parser. The projected rows no longer carry the
+    body when they are joined to the newest SKU answers (by SKU).
     """
-    pages = product_pages(captures, hosts).cache()
-    base = pages.select("capture_id", "retailer", "recipe", F.col("fetched_at"),
-                        F.col("page_url").alias("url"))
-    meta = page_meta_offers(pages).select("capture_id", F.col("ean").alias("m_ean"),
-                                          F.col("cents").alias("m_cents"),
-                                          F.col("in_stock").alias("m_stock"),
-                                          F.col("error").alias("m_err"),
-                                          F.col("price_error").alias("m_price_err"))
-    ld = page_json_ld_products(pages).select("capture_id", F.col("name").alias("j_name"),
-                                             F.col("image").alias("j_image"),
-                                             F.col("sku").alias("j_sku"),
-                                             F.col("in_stock").alias("j_stock"),
-                                             F.col("error").alias("j_err"))
-    state = page_state_eans(pages).select("capture_id", F.col("ean").alias("s_ean"),
-                                          F.col("error").alias("s_err"))
-    sku_pages = ld.join(base.filter(F.col("recipe") == "sku").select("capture_id"), "capture_id",
-                        "left_semi").filter(F.col("j_sku").isNotNull()).select(
-        "capture_id", F.col("j_sku").alias("sku"))
-    resolved = sku_ean_resolve(sku_pages, sku_answers(captures)).select(
-        "capture_id", F.col("ean").alias("k_ean"), F.col("error").alias("k_err"))
-    markup = page_markup_offers(pages.filter(F.col("recipe") == "markup")).select(
-        "capture_id", F.col("ean").alias("x_ean"), F.col("cents").alias("x_cents"),
-        F.col("in_stock").alias("x_stock"), F.col("name").alias("x_name"),
-        F.col("image").alias("x_image"), F.col("error").alias("x_err"))
-    j = (base.join(meta, "capture_id", "left").join(ld, "capture_id", "left")
-         .join(state, "capture_id", "left").join(resolved, "capture_id", "left")
-         .join(markup, "capture_id", "left"))
+    ship_package()
+    pages = product_pages(captures, hosts)
+    body = F.col("body")
     r = F.col("recipe")
-    no_ld = F.col("j_err") == "no json-ld"
-    state_no_ld_ok = (r == "state") & no_ld & (F.col("m_stock") == F.lit(False))
-    ld_err = F.when(state_no_ld_ok, F.lit(None)).otherwise(F.col("j_err"))
-    error = (F.when(r == "markup", F.col("x_err"))
-             .when(r == "state", F.coalesce(F.col("s_err"), F.col("m_err"), ld_err))
-             .when(r == "meta", F.coalesce(F.col("m_price_err"),
-                                           F.when(F.col("m_ean").isNull() | (F.col("m_ean") == ""), F.lit("no ean")),
-                                           F.col("j_err")))
-             .when(r == "sku", F.coalesce(F.col("m_err"), F.col("j_err"),
-                                          F.when(F.col("j_sku").isNull(), F.lit("no sku")),
-                                          F.col("k_err")))
+    struct = lambda fields: F.struct(*[c.alias(n) for n, c in fields.items()])
+    wide = pages.select(
+        "capture_id", "retailer", "recipe", "fetched_at", F.col("page_url").alias("url"),
+        struct(meta_offer_fields(body)).alias("m"),
+        struct(json_ld_fields(body)).alias("j"),
+        struct(state_ean_fields(body)).alias("s"),
+        markup_fields(F.when(r == "markup", body)).alias("_x"),
+    )
+    answers = parsed_sku_answers(sku_answers(captures)).withColumnRenamed("sku", "_sku")
+    wide = (wide.withColumn("_sku", F.when(r == "sku", F.col("j.sku")))
+            .join(answers, "_sku", "left"))
+    k = sku_answer_fields(F.col("_a"))
+    x = markup_offer_fields(F.col("_x"))
+    m_err = F.col("m.error")
+    j_err = F.col("j.error")
+    no_ld = j_err == "no json-ld"
+    state_no_ld_ok = (r == "state") & no_ld & (F.col("m.in_stock") == F.lit(False))
+    ld_err = F.when(state_no_ld_ok, F.lit(None)).otherwise(j_err)
+    m_ean = F.col("m.ean")
+    error = (F.when(r == "markup", x["error"])
+             .when(r == "state", F.coalesce(F.col("m.price_error"), F.col("m.stock_error"),
+                                            F.col("s.error"), ld_err))
+             .when(r == "meta", F.coalesce(F.when(m_ean.isNull() | (m_ean == ""), F.lit("no ean")),
+                                           F.col("m.price_error"), j_err))
+             .when(r == "sku", F.coalesce(m_err, j_err,
+                                          F.when(F.col("j.sku").isNull(), F.lit("no sku")),
+                                          k["error"]))
              .otherwise(F.lit("unknown recipe")))
-    ean = (F.when(r == "markup", F.col("x_ean")).when(r == "state", F.col("s_ean"))
-           .when(r == "meta", F.col("m_ean")).when(r == "sku", F.col("k_ean")))
-    cents = F.when(r == "markup", F.col("x_cents")).otherwise(F.col("m_cents"))
-    stock = (F.when(r == "markup", F.col("x_stock")).when(r == "meta", F.col("j_stock"))
-             .otherwise(F.col("m_stock")))
-    name = F.when(r == "markup", F.col("x_name")).otherwise(F.col("j_name"))
-    image = F.when(r == "markup", F.col("x_image")).otherwise(F.col("j_image"))
-    return j.select("capture_id", "retailer", ean.alias("ean"), "fetched_at",
-                    cents.alias("precio_centavos"), stock.alias("in_stock"), "url",
-                    F.lit(PARSER_VERSION).alias("parser_version"), name.alias("name"),
-                    image.alias("image_url"), error.alias("error"))
+    ean = (F.when(r == "markup", x["ean"]).when(r == "state", F.col("s.ean"))
+           .when(r == "meta", m_ean).when(r == "sku", k["ean"]))
+    cents = F.when(r == "markup", x["cents"]).otherwise(F.col("m.cents"))
+    stock = (F.when(r == "markup", x["in_stock"]).when(r == "meta", F.col("j.in_stock"))
+             .otherwise(F.col("m.in_stock")))
+    name = F.when(r == "markup", x["name"]).otherwise(F.col("j.name"))
+    image = F.when(r == "markup", x["image"]).otherwise(F.col("j.image"))
+    return wide.select("capture_id", "retailer", ean.alias("ean"), "fetched_at",
+                       cents.alias("precio_centavos"), stock.alias("in_stock"), "url",
+                       F.lit(PARSER_VERSION).alias("parser_version"), name.alias("name"),
+                       image.alias("image_url"), error.alias("error"))
 
 
 def extraction_outcomes(captures: DataFrame, hosts: DataFrame, extracted: DataFrame) -> DataFrame:
