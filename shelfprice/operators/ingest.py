@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from .. import schemas as S
 from ..functions import fields as FX
 from ..functions.joins import bounded_broadcast
-from ..session import ship_package
 
 DATASET = ["dump", "dataset"]
 
@@ -259,20 +258,27 @@ def _key_problems(typed: DataFrame, key: list[str], tag: int) -> tuple[DataFrame
     return problems, keys
 
 
-def _greedy_accept(pdf):
-    """Accept valid datasets in name order unless they share a key with an accepted one."""
-    import pandas as pd
+def _accept_in_name_order(rows: DataFrame) -> DataFrame:
+    """Accept valid datasets of each dump in name order unless they share a key with an accepted one.
 
-    accepted: set[str] = set()
-    out = []
-    for row in pdf.sort_values("dataset").itertuples(index=False):
-        earlier = set(row.earlier) if row.earlier is not None else set()
-        clash = bool(earlier & accepted)
-        ok = bool(row.valid) and not clash
-        if ok:
-            accepted.add(row.dataset)
-        out.append((row.dump, row.dataset, clash, ok))
-    return pd.DataFrame(out, columns=["dump", "dataset", "overlap", "accepted"])
+    ``rows`` has one row per dataset with ``valid`` and ``earlier`` (the valid
+    datasets of its dump sorting before it that share a key with it). The
+    datasets of a dump are folded in name order with ``aggregate``, carrying
+    the names accepted so far; the list per dump is bounded by the number of
+    datasets in a dump. A dataset's clash with the final accepted list is its
+    clash at its turn, since ``earlier`` only names datasets before it.
+    """
+    item = F.struct("dataset", "valid",
+                    F.coalesce("earlier", F.array().cast("array<string>")).alias("earlier"))
+    per_dump = rows.groupBy("dump").agg(F.array_sort(F.collect_list(item)).alias("_l"))
+    accepted = F.aggregate(
+        "_l", F.array().cast("array<string>"),
+        lambda acc, x: F.when(x["valid"] & (F.size(F.array_intersect(x["earlier"], acc)) == 0),
+                              F.concat(acc, F.array(x["dataset"]))).otherwise(acc))
+    return (per_dump.select("dump", accepted.alias("_acc"), F.explode("_l").alias("x"))
+            .select("dump", F.col("x.dataset").alias("dataset"),
+                    (F.size(F.array_intersect(F.col("x.earlier"), F.col("_acc"))) > 0).alias("overlap"),
+                    F.array_contains(F.col("_acc"), F.col("x.dataset")).alias("accepted")))
 
 
 def load_gate(datasets: DataFrame, lines_kept: DataFrame, prices: DataFrame,
@@ -283,8 +289,8 @@ def load_gate(datasets: DataFrame, lines_kept: DataFrame, prices: DataFrame,
     see which files exist). A dataset is accepted when all three files are
     present, no line is rejected, no key repeats or has a null part inside it,
     and it shares no key with an accepted dataset of the same dump whose name
-    sorts earlier. The overlap check joins datasets on hashed key values; the
-    final in-order resolution runs per dump over one row per dataset.
+    sorts earlier. The overlap check groups datasets by key value; the final
+    in-order resolution folds each dump's datasets (one row each) in name order.
     """
     present = (lines_kept.select(*DATASET, "file").distinct()
                .groupBy(*DATASET).agg(F.collect_set("file").alias("_files")))
@@ -332,13 +338,7 @@ def load_gate(datasets: DataFrame, lines_kept: DataFrame, prices: DataFrame,
         .distinct()
         .groupBy(*DATASET).agg(F.collect_set("_earlier").alias("earlier"))
     )
-    ship_package()
-    resolved = (
-        local.join(pairs, DATASET, "left")
-        .select(*DATASET, "valid", "earlier")
-        .groupBy("dump")
-        .applyInPandas(_greedy_accept, "dump string, dataset string, overlap boolean, accepted boolean")
-    )
+    resolved = _accept_in_name_order(local.join(pairs, DATASET, "left").select(*DATASET, "valid", "earlier"))
     return local.join(resolved, DATASET).select(
         *DATASET, "files_ok", "bad_rows", "dup_keys", "overlap", "accepted")
 
