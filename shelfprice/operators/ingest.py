@@ -235,27 +235,18 @@ def banners_scan(lines: DataFrame) -> DataFrame:
 
 # ----------------------------------------------------------------- gating
 
-def _key_problems(typed: DataFrame, key: list[str], tag: int) -> tuple[DataFrame, DataFrame]:
-    """Per dataset: key values repeated or with a null part; and its clean keys.
+def _typed_keys(typed: DataFrame, key: list[str], tag: int) -> DataFrame:
+    """(dump, dataset, tag, rejected, k1..k4, _null) for one typed table.
 
-    Keys come back as (dump, dataset, tag, k1..k4) with missing parts as -1 so
-    that the three tables' keys can be compared in one aggregation.
+    Missing key parts are -1 so that the three tables' keys fit one layout;
+    ``_null`` marks a key with a null part.
     """
-    ok = typed.filter(~F.col("rejected"))
     null_part = F.lit(False)
     for k in key:
         null_part = null_part | F.col(k).isNull()
-    counted = ok.groupBy(*DATASET, *key).agg(F.count(F.lit(1)).alias("_n"))
-    problems = (
-        counted.withColumn("_null", null_part)
-        .groupBy(*DATASET)
-        .agg(F.sum(F.when(F.col("_null"), F.col("_n"))
-                   .when(F.col("_n") > 1, 1).otherwise(0)).alias("dup_keys"))
-    )
     parts = [F.col(k).cast("long") for k in key] + [F.lit(-1).cast("long")] * (4 - len(key))
-    keys = counted.filter(~null_part).select(
-        *DATASET, F.lit(tag).alias("tag"), *[p.alias(f"k{i + 1}") for i, p in enumerate(parts)])
-    return problems, keys
+    return typed.select(*DATASET, F.lit(tag).alias("tag"), "rejected",
+                        *[p.alias(f"k{i + 1}") for i, p in enumerate(parts)], null_part.alias("_null"))
 
 
 def _accept_in_name_order(rows: DataFrame) -> DataFrame:
@@ -285,62 +276,66 @@ def load_gate(datasets: DataFrame, lines_kept: DataFrame, prices: DataFrame,
               stores: DataFrame, banners: DataFrame) -> DataFrame:
     """Decide per dataset whether its three typed files may be written.
 
-    ``datasets`` lists the non-skipped datasets; ``lines_kept`` their lines (to
-    see which files exist). A dataset is accepted when all three files are
+    ``datasets`` lists the non-skipped datasets; ``lines_kept`` their files
+    (``dump, dataset, file``). A dataset is accepted when all three files are
     present, no line is rejected, no key repeats or has a null part inside it,
     and it shares no key with an accepted dataset of the same dump whose name
-    sorts earlier. The overlap check groups datasets by key value; the final
-    in-order resolution folds each dump's datasets (one row each) in name order.
+    sorts earlier. The three tables' keys are brought to one layout, so one
+    aggregation counts rows and rejected lines, and one counts each key.
+    Datasets sharing keys are paired per distinct list of holders, not per
+    key, so the pairs are bounded by the datasets of a dump however many keys
+    they share. The in-order resolution folds each dump's datasets in name
+    order. The typed row counts (``n_prices``, ``n_stores``, ``n_banners``)
+    come along for the manifest.
     """
     present = (lines_kept.select(*DATASET, "file").distinct()
                .groupBy(*DATASET).agg(F.collect_set("file").alias("_files")))
-    bad = None
-    dups = None
-    key_sets = []
-    for tag, (typed, key) in enumerate(((prices, S.PRICE_KEY), (stores, S.STORE_KEY),
-                                        (banners, S.BANNER_KEY))):
-        b = typed.groupBy(*DATASET).agg(F.sum(F.col("rejected").cast("long")).alias("_b"))
-        bad = b if bad is None else bad.unionByName(b)
-        d, k = _key_problems(typed, key, tag)
-        dups = d if dups is None else dups.unionByName(d)
-        key_sets.append(k)
-    bad = bad.groupBy(*DATASET).agg(F.sum("_b").alias("bad_rows"))
-    dups = dups.groupBy(*DATASET).agg(F.sum("dup_keys").alias("dup_keys"))
+    keyed = (_typed_keys(prices, S.PRICE_KEY, 0)
+             .unionByName(_typed_keys(stores, S.STORE_KEY, 1))
+             .unionByName(_typed_keys(banners, S.BANNER_KEY, 2)))
+    counts = keyed.groupBy(*DATASET).agg(
+        F.count_if(F.col("rejected")).alias("bad_rows"),
+        *[F.count_if(F.col("tag") == t).alias(f"n_{n}") for t, n in enumerate(("prices", "stores", "banners"))])
+    per_key = (keyed.filter(~F.col("rejected"))
+               .groupBy(*DATASET, "tag", "k1", "k2", "k3", "k4", "_null")
+               .agg(F.count(F.lit(1)).alias("_n")))
+    dups = per_key.groupBy(*DATASET).agg(
+        F.sum(F.when(F.col("_null"), F.col("_n")).when(F.col("_n") > 1, 1).otherwise(0)).alias("dup_keys"))
     required = F.array(*[F.lit(f) for f in S.REQUIRED_FILES])
     local = (
         datasets.select(*DATASET)
         .join(present, DATASET, "left")
-        .join(bad, DATASET, "left")
+        .join(counts, DATASET, "left")
         .join(dups, DATASET, "left")
         .select(
             *DATASET,
             F.coalesce(F.size(F.array_except(required, F.coalesce("_files", F.array()))) == 0,
                        F.lit(False)).alias("files_ok"),
-            F.coalesce("bad_rows", F.lit(0)).cast("long").alias("bad_rows"),
-            F.coalesce("dup_keys", F.lit(0)).cast("long").alias("dup_keys"),
+            *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
+              for c in ("bad_rows", "dup_keys", "n_prices", "n_stores", "n_banners")],
         )
         .withColumn("valid", F.col("files_ok") & (F.col("bad_rows") == 0) & (F.col("dup_keys") == 0))
     )
-    # For every key held by two or more valid datasets of one dump, each holder
-    # lists the holders that sort before it. Sets are bounded by the number of
-    # datasets in a dump; the aggregation combines map-side first.
+    # Holders of each key shared by two or more valid datasets of one dump;
+    # then, per distinct holder list, each holder with those sorting before it.
     valid_ds = local.filter("valid").select(*DATASET)
-    keys = key_sets[0].unionByName(key_sets[1]).unionByName(key_sets[2]).join(valid_ds, DATASET, "left_semi")
     shared = (
-        keys.groupBy("dump", "tag", "k1", "k2", "k3", "k4")
+        per_key.filter(~F.col("_null")).join(valid_ds, DATASET, "left_semi")
+        .groupBy("dump", "tag", "k1", "k2", "k3", "k4")
         .agg(F.array_sort(F.collect_set("dataset")).alias("_ds"))
         .filter(F.size("_ds") > 1)
+        .select("dump", "_ds").distinct()
     )
     pairs = (
         shared.select("dump", F.posexplode("_ds").alias("_pos", "dataset"), "_ds")
         .filter(F.col("_pos") > 0)
         .select("dump", "dataset", F.explode(F.slice("_ds", 1, F.col("_pos"))).alias("_earlier"))
-        .distinct()
         .groupBy(*DATASET).agg(F.collect_set("_earlier").alias("earlier"))
     )
     resolved = _accept_in_name_order(local.join(pairs, DATASET, "left").select(*DATASET, "valid", "earlier"))
     return local.join(resolved, DATASET).select(
-        *DATASET, "files_ok", "bad_rows", "dup_keys", "overlap", "accepted")
+        *DATASET, "files_ok", "bad_rows", "dup_keys", "overlap", "accepted",
+        "n_prices", "n_stores", "n_banners")
 
 
 # ------------------------------------------------------------------ catalog

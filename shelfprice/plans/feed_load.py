@@ -63,10 +63,6 @@ def gate_and_manifest(staged: dict) -> tuple[DataFrame, DataFrame]:
     exclusion = staged["exclusion"]
     kept = exclusion.filter(~F.col("skipped")).select(*DATASET)
     gate = I.load_gate(kept, staged["files"], staged["prices"], staged["stores"], staged["banners"])
-    counts = None
-    for name in ("prices", "stores", "banners"):
-        c = staged[name].groupBy(*DATASET).agg(F.count(F.lit(1)).alias(f"_n_{name}"))
-        counts = c if counts is None else counts.join(c, DATASET, "full")
     reason = (F.when(F.col("skipped"), F.col("reason"))
               .when(~F.col("files_ok"), F.lit("missing file"))
               .when(F.col("bad_rows") > 0, F.lit("bad rows"))
@@ -78,8 +74,8 @@ def gate_and_manifest(staged: dict) -> tuple[DataFrame, DataFrame]:
     loaded = F.coalesce(F.col("accepted"), F.lit(False))
     manifest = (
         datasets.join(exclusion.select(*DATASET, "skipped", "reason"), DATASET, "left")
-        .join(gate, DATASET, "left")
-        .join(counts, DATASET, "left")
+        .join(gate.withColumnsRenamed({f"n_{n}": f"_n_{n}" for n in ("prices", "stores", "banners")}),
+              DATASET, "left")
         .select(
             "dump", "dataset", "id_comercio", "dataset_date", "snapshot_date",
             status.alias("status"),
