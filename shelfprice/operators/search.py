@@ -145,3 +145,18 @@ def search_all_terms(obs: DataFrame, queries: DataFrame, limit: int = 100) -> Da
     shown = newest.join(last, ["ean", "fetched_at"], "left_semi")
     return top.join(shown, "ean").select("query_id", "ean", "id", "fetched_at", "name", "image_url",
                                          "precio_centavos")
+
+
+# DuckDB statement of the all-words search over observations and search_queries, used to test it.
+EANS_NAMED_WITH_EVERY_WORD_SQL = """
+WITH tok AS (SELECT *, list_distinct(regexp_extract_all(translate(lower(coalesce(name, '')), 'áéíóúüñ', 'aeiouun'), '[a-z0-9]+')) AS t
+             FROM observations WHERE name IS NOT NULL),
+q AS (SELECT query_id, list_distinct(regexp_extract_all(translate(lower(text), 'áéíóúüñ', 'aeiouun'), '[a-z0-9]+')) AS qt
+      FROM search_queries),
+m AS (SELECT DISTINCT q.query_id, tok.ean FROM q JOIN tok ON len(q.qt) > 0 AND list_has_all(tok.t, q.qt)
+      WHERE tok.ean <> ''),
+top AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY ean) AS r FROM m) WHERE r <= 100),
+newest AS (SELECT ean, max(fetched_at) AS fa FROM observations WHERE name IS NOT NULL GROUP BY ean)
+SELECT top.query_id, o.ean, o.id, o.fetched_at, o.name, o.image_url, o.precio_centavos
+FROM top JOIN newest USING (ean) JOIN observations o ON o.ean = top.ean AND o.fetched_at = newest.fa AND o.name IS NOT NULL
+"""

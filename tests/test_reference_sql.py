@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from shelfprice.operators import ingest, observations, validate
+from shelfprice.operators import ingest, observations, search, validate
 from shelfprice.plans import feed, web
 
 from conftest import duck, rows
@@ -18,6 +18,9 @@ CASES = [
     (feed.provider_exclude, ingest.BLOCKED_DATASETS_SQL, ["feed_lines", "merchant_rules"]),
     (feed.feed_dedup_first, ingest.FIRST_LINE_PER_RAW_KEY_SQL, ["feed_lines", "merchant_rules"]),
     (feed.check_footer, validate.LAST_LINE_IS_FOOTER_SQL, ["feed_lines"]),
+    (feed.check_merchant_schema, validate.MERCHANT_ROWS_WITH_REQUIRED_VALUES_SQL, ["feed_lines"]),
+    (feed.check_product_schema, validate.PRICE_ROWS_WITH_REQUIRED_VALUES_SQL, ["feed_lines"]),
+    (web.search_all_terms, search.EANS_NAMED_WITH_EVERY_WORD_SQL, ["observations", "search_queries"]),
     (web.retailer_price_series, observations.PRICE_POINTS_PER_EAN_AND_HOST_SQL, ["observations"]),
     (feed.check_tabs, validate.TAB_LINES_PER_DATASET_SQL, ["feed_lines"]),
     (feed.check_province, validate.BAD_PROVINCE_LINES_SQL, ["feed_lines"]),
