@@ -56,6 +56,25 @@ def write_dated(df: DataFrame, path: str, sort_cols: list[str] | None = None,
      .parquet(path))
 
 
+def newest_date(spark: SparkSession, path: str, column: str = "snapshot_date"):
+    """The greatest date partition of a dated table, from its folder names.
+
+    Only the table's top-level folders are listed (one per date), so this
+    costs the same however many files each date holds. None when empty.
+    """
+    import datetime as dt
+
+    prefix = f"{column}="
+    found = []
+    for name in list_dirs(spark, path):
+        if name.startswith(prefix):
+            try:
+                found.append(dt.date.fromisoformat(name[len(prefix):]))
+            except ValueError:
+                continue
+    return max(found) if found else None
+
+
 def read_dated(spark: SparkSession, path: str, dates=None) -> DataFrame:
     """Read a dated table; ``dates`` (a list) becomes a partition filter."""
     df = spark.read.parquet(path)

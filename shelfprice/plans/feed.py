@@ -14,6 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .. import lake
 from .. import schemas as S
 from ..operators import ingest as I
 from ..operators import prices as P
@@ -182,8 +183,10 @@ def _lake(spark, root):
 
 
 def store_prices_newest(spark: SparkSession, root: str) -> DataFrame:
-    prices, stores, banners, _ = _lake(spark, root)
-    return P.product_store_prices(prices, stores, banners)
+    """Prices of the newest snapshot date (found from the lake's date folders)."""
+    prices, stores, banners, lr = _lake(spark, root)
+    date = lake.newest_date(spark, os.path.join(lr, S.PRICES))
+    return P.product_store_prices(prices, stores, banners, date=date)
 
 
 def product_store_prices(spark: SparkSession, root: str) -> DataFrame:

@@ -256,18 +256,40 @@ def search_index_build(spark: SparkSession, root: str) -> DataFrame:
     return postings
 
 
+_INDEXED: dict[tuple[str, str], tuple[str, str]] = {}
+
+
+def stored_search_index(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The catalog's description and brand index, built once and stored with the lake.
+
+    Postings are range-partitioned and sorted by term, so a term's postings
+    sit together; the per-field statistics are a table of two rows. Both are
+    written as new versions below the lake folder; searches read them instead
+    of tokenizing the catalog again.
+    """
+    key = (spark.sparkContext.applicationId, os.path.abspath(root))
+    if key not in _INDEXED:
+        postings, stats = SR.search_index_build(_catalog(spark, root), DOC_KEY,
+                                                {"description": "productos_descripcion",
+                                                 "brand": "productos_marca"})
+        base = os.path.join(lake_for(spark, root), "search_index")
+        p = lake.write_versioned(spark, postings.repartitionByRange("term").sortWithinPartitions("term"),
+                                 os.path.join(base, "postings"))
+        s = lake.write_versioned(spark, stats, os.path.join(base, "stats"))
+        _INDEXED[key] = (p, s)
+    p, s = _INDEXED[key]
+    return spark.read.parquet(p), spark.read.parquet(s)
+
+
 def search_bm25(spark: SparkSession, root: str) -> DataFrame:
-    postings, stats = SR.search_index_build(_catalog(spark, root), DOC_KEY,
-                                            {"description": "productos_descripcion",
-                                             "brand": "productos_marca"})
+    postings, stats = stored_search_index(spark, root)
     return SR.search_bm25(postings, stats, _t(spark, root, "search_queries"), DOC_KEY)
 
 
 def product_search(spark: SparkSession, root: str) -> DataFrame:
-    catalog = _catalog(spark, root)
-    postings, stats = SR.search_index_build(catalog, DOC_KEY, {"description": "productos_descripcion"})
+    postings, stats = stored_search_index(spark, root)
     scores = SR.search_bm25(postings, stats, _t(spark, root, "search_queries"), DOC_KEY)
-    return SR.product_search(catalog, scores)
+    return SR.product_search(_catalog(spark, root), scores)
 
 
 def brand_rollup(spark: SparkSession, root: str) -> DataFrame:
