@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import staged
 from .joins import bounded_broadcast
 
 
@@ -25,10 +26,9 @@ def row_number_spread(df: DataFrame, group_cols: list[str], order: list[Column],
     forces part of the plan to run again.
     """
     keys = [F.col(c).asc() for c in group_cols] + list(order)
-    tagged = (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_mid", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+    tagged = staged(df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+                    .withColumn("_pid", F.spark_partition_id())
+                    .withColumn("_mid", F.monotonically_increasing_id()))
     runs = tagged.groupBy(*group_cols, "_pid").agg(F.count(F.lit(1)).alias("_c"),
                                                    F.min("_mid").alias("_m0"))
     before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -52,6 +52,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return made
 
 
+def staged(df):
+    """``df`` computed once and checkpointed below the shared checkpoint folder.
+
+    Used where a result is both size-checked and joined (or read twice), so
+    it is not computed twice, and so that a lost executor never changes it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the checkpoint root for one run's outputs."""
     path = os.path.join(checkpoint_root(spark), f"{label}-{uuid.uuid4().hex[:12]}")
