@@ -311,7 +311,7 @@ def feed_vs_web_prices(store_prices: DataFrame, web_latest: DataFrame) -> DataFr
            .select("ean", "retailer",
                    (F.col("precio_centavos").cast("decimal(20,0)") / F.lit(100))
                    .cast("decimal(20,2)").alias("web")))
-    return (feed.join(web, "ean").filter(F.col("feed_min").isNotNull())
+    return (feed.join(web, "ean")
             .select("ean", "retailer", "feed_min", "web",
                     (F.col("web").cast("double") / F.col("feed_min").cast("double")).alias("ratio")))
 
@@ -432,3 +432,16 @@ SELECT dataset, id_comercio, dataset_date FROM r
 WHERE dataset_date = (SELECT max(dataset_date) FROM r r2
                       WHERE r2.id_comercio IS NOT DISTINCT FROM r.id_comercio)
 """
+
+CHEAPEST_FEED_VS_LATEST_WEB_SQL = _NEWEST_STORE_PRICES + """,
+f AS (SELECT printf('%013d', id_producto) AS ean, min(productos_precio_lista) AS feed_min
+      FROM sp WHERE productos_ean = 1 GROUP BY 1),
+o AS (SELECT o.*, h.retailer FROM observations o JOIN retailer_hosts h
+        ON lower(h.host) = NULLIF(lower(regexp_extract(
+             o.url, '^[A-Za-z][A-Za-z0-9+.-]*://(?:[^@/?#]*@)?([^/:?#]*)', 1)), '')),
+w AS (SELECT ean, retailer, arg_max({'c': precio_centavos}, (fetched_at, id)).c AS cents
+      FROM o GROUP BY ALL)
+SELECT f.ean, w.retailer, f.feed_min, (w.cents::DECIMAL(20,0) / 100)::DECIMAL(20,2) AS web,
+       (w.cents::DECIMAL(20,0) / 100)::DECIMAL(20,2)::DOUBLE / f.feed_min::DOUBLE AS ratio
+FROM f JOIN w USING (ean) WHERE w.cents IS NOT NULL
+"""
