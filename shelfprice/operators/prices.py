@@ -445,3 +445,31 @@ SELECT f.ean, w.retailer, f.feed_min, (w.cents::DECIMAL(20,0) / 100)::DECIMAL(20
        (w.cents::DECIMAL(20,0) / 100)::DECIMAL(20,2)::DOUBLE / f.feed_min::DOUBLE AS ratio
 FROM f JOIN w USING (ean) WHERE w.cents IS NOT NULL
 """
+
+EXPORT_LABELS_SQL = """
+WITH d AS (SELECT max(snapshot_date) AS dt FROM prices),
+sp AS (SELECT p.id_producto, p.id_comercio, p.id_bandera, p.id_sucursal, p.productos_precio_lista,
+              p.snapshot_date, s.sucursales_calle, s.sucursales_numero, b.comercio_bandera_nombre, b.comercio_cuit
+       FROM prices p, d
+       JOIN stores s ON s.snapshot_date = p.snapshot_date AND s.id_comercio = p.id_comercio
+                   AND s.id_bandera = p.id_bandera AND s.id_sucursal = p.id_sucursal
+       JOIN banners b ON b.snapshot_date = p.snapshot_date AND b.id_comercio = p.id_comercio
+                   AND b.id_bandera = p.id_bandera
+       WHERE p.snapshot_date = d.dt),
+pr AS (SELECT cuit, min({'find': find, 'only_if_absent': only_if_absent}) AS p
+       FROM merchant_rules WHERE rule = 'prefix' GROUP BY cuit),
+a AS (SELECT sp.*, pr.p.find AS pfx, pr.p.only_if_absent AS oia,
+             coalesce(sucursales_calle, '') || ' ' || coalesce(sucursales_numero, '') AS address
+      FROM sp LEFT JOIN pr ON pr.cuit = sp.comercio_cuit)
+SELECT id_producto, id_comercio, id_bandera, id_sucursal,
+       CASE WHEN pfx IS NOT NULL AND (NOT coalesce(oia, false)
+                                      OR NOT coalesce(contains(comercio_bandera_nombre, pfx), false))
+            THEN pfx || ' ' || coalesce(comercio_bandera_nombre, '') ELSE comercio_bandera_nombre END AS banner_label,
+       address,
+       'https://www.google.com/maps/search/?api=1&query='
+         || replace(replace(replace(url_encode(address), '%20', '+'), '%2A', '*'), '~', '%7E') AS map_url,
+       '$ ' || translate(format('{:,.2f}', productos_precio_lista), ',.', '.,') AS price_label,
+       ['domingo', 'lunes', 'martes', 'miércoles', 'jueves', 'viernes', 'sábado'][dayofweek(snapshot_date) + 1]
+         || ', ' || strftime(snapshot_date, '%d/%m/%Y') AS date_label
+FROM a
+"""
