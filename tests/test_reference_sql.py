@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from shelfprice.operators import ingest, observations, search, validate
+from shelfprice.operators import catalog, ingest, observations, search, validate
 from shelfprice.plans import feed, web
 
 from conftest import duck, rows
@@ -21,6 +21,12 @@ CASES = [
     (feed.check_merchant_schema, validate.MERCHANT_ROWS_WITH_REQUIRED_VALUES_SQL, ["feed_lines"]),
     (feed.check_product_schema, validate.PRICE_ROWS_WITH_REQUIRED_VALUES_SQL, ["feed_lines"]),
     (web.search_all_terms, search.EANS_NAMED_WITH_EVERY_WORD_SQL, ["observations", "search_queries"]),
+    (web.catalog_resources, catalog.RESOURCES_PER_POLL_SQL, ["catalog_polls"]),
+    (web.resource_first_seen, catalog.FIRST_POLL_PER_REVISION_SQL, ["catalog_polls"]),
+    (web.resource_business_date, catalog.BUSINESS_DATE_PER_ZIP_SQL, ["catalog_polls"]),
+    (web.calendar_gaps, catalog.REVISIONS_PER_CALENDAR_DAY_SQL, ["catalog_polls"]),
+    (web.weekday_mismatch, catalog.WEEKDAY_NAMED_VERSUS_DATE_SQL, ["catalog_polls"]),
+    (web.archive_match, catalog.STORED_ARCHIVE_PER_REVISION_SQL, ["catalog_polls", "archive_objects"]),
     (web.retailer_price_series, observations.PRICE_POINTS_PER_EAN_AND_HOST_SQL, ["observations"]),
     (feed.check_tabs, validate.TAB_LINES_PER_DATASET_SQL, ["feed_lines"]),
     (feed.check_province, validate.BAD_PROVINCE_LINES_SQL, ["feed_lines"]),
