@@ -257,3 +257,10 @@ SELECT ean, host,
                      ORDER BY fetched_at, id) FILTER (WHERE precio_centavos IS NOT NULL), []) AS points
 FROM o GROUP BY ean, host
 """
+
+# The frontier's URLs (its fetch order is free, so it is left out).
+FRONTIER_URLS_SQL = """
+SELECT h.retailer, r.url, r.last_seen
+FROM url_registry r JOIN retailer_hosts h ON contains(r.url, h.host)
+WHERE r.last_seen > TIMESTAMP '2024-09-16 00:00:00' - INTERVAL 60 DAY
+"""

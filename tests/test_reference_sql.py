@@ -63,3 +63,13 @@ def test_matches_reference_sql(spark, data_dir, folder, job, sql, tables):
     got_rows = sorted((tuple(_norm(x) for x in r) for r in rows(got)), key=repr)
     want_rows = sorted((tuple(_norm(x) for x in r) for r in want), key=repr)
     assert got_rows == want_rows
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_frontier_urls_match_reference_sql(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    got = web.url_frontier(spark, root)
+    assert got.select("retailer", "url").distinct().count() == got.count()
+    got_rows = sorted(tuple(r) for r in got.select("retailer", "url", "last_seen").collect())
+    want = sorted(duck(root, observations.FRONTIER_URLS_SQL, ["url_registry", "retailer_hosts"]))
+    assert got_rows == want
