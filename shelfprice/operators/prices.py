@@ -473,3 +473,11 @@ SELECT id_producto, id_comercio, id_bandera, id_sucursal,
          || ', ' || strftime(snapshot_date, '%d/%m/%Y') AS date_label
 FROM a
 """
+
+DESCRIPTION_WINNERS_OF_NEWEST_DATASETS_SQL = """
+WITH l AS (""" + NEWEST_RECENT_DATASETS_SQL + """),
+r AS (SELECT id_producto, trim(replace(productos_descripcion, chr(9), ' ')) AS d, productos_marca AS b
+      FROM prices_wide WHERE dataset IN (SELECT dataset FROM l) AND productos_descripcion IS NOT NULL)
+SELECT d AS productos_descripcion, w.id AS id_producto, w.b AS productos_marca
+FROM (SELECT d, arg_min({'id': id_producto, 'b': b}, (id_producto, b IS NOT NULL, b)) AS w FROM r GROUP BY d)
+"""
