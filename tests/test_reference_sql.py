@@ -27,6 +27,9 @@ CASES = [
     (web.calendar_gaps, catalog.REVISIONS_PER_CALENDAR_DAY_SQL, ["catalog_polls"]),
     (web.weekday_mismatch, catalog.WEEKDAY_NAMED_VERSUS_DATE_SQL, ["catalog_polls"]),
     (web.archive_match, catalog.STORED_ARCHIVE_PER_REVISION_SQL, ["catalog_polls", "archive_objects"]),
+    (web.revision_select, catalog.REVISION_PER_DAY_SQL, ["catalog_polls", "archive_objects"]),
+    (web.archive_pending, catalog.PENDING_ARCHIVES_SQL, ["catalog_polls", "archive_objects"]),
+    (web.archive_size_audit, catalog.SHORT_OR_SMALL_TRANSFERS_SQL, ["catalog_polls", "archive_transfers"]),
     (web.retailer_price_series, observations.PRICE_POINTS_PER_EAN_AND_HOST_SQL, ["observations"]),
     (feed.check_tabs, validate.TAB_LINES_PER_DATASET_SQL, ["feed_lines"]),
     (feed.check_province, validate.BAD_PROVINCE_LINES_SQL, ["feed_lines"]),
