@@ -343,9 +343,17 @@ def observations_daily_cycle(spark: SparkSession, root: str, state_root: str | N
     log_path = os.path.join(state, "observations")
     O.observations_append(accepted, log_path, "captures")
     log = O.read_log(spark, log_path)
-    index = SR.name_index(_t(spark, root, "observations").unionByName(
-        log.select(*[f.name for f in O.OBSERVATION_SCHEMA.fields])))
-    idx_path = lake.write_versioned(spark, index, os.path.join(state, "name_index"))
+    # The name index is brought up to date from its previous version with only
+    # this cycle's rows (an update that equals a rebuild); the first cycle
+    # builds it from the stored log and the new rows.
+    idx_root = os.path.join(state, "name_index")
+    previous = lake.read_versioned(spark, idx_root)
+    fresh = log.filter(F.col("batch") == "captures").select(*[f.name for f in O.OBSERVATION_SCHEMA.fields])
+    if previous is None:
+        index = SR.name_index(_t(spark, root, "observations").unionByName(fresh))
+    else:
+        index = SR.search_index_update(previous, fresh, fresh.limit(0).select("id"))
+    idx_path = lake.write_versioned(spark, index, idx_root)
     counts = [("url_registry", spark.read.parquet(reg_path)),
               ("observations_extracted", extracted),
               ("observations_appended", log),

@@ -142,3 +142,21 @@ def test_name_index_update_equals_rebuild(spark):
     updated = SR.search_index_update(SR.name_index(old), changed.unionByName(new), deleted)
     table = obs.filter("id not in (1, 2)").unionByName(changed)
     assert rows(updated) == rows(SR.name_index(table))
+
+
+def test_daily_cycle_rerun_keeps_index_equal_to_rebuild(spark, small):
+    import os
+    import tempfile
+
+    from shelfprice import lake
+    from shelfprice.plans import web
+
+    state = tempfile.mkdtemp(prefix="daily-cycle-")
+    first = {r.step: r.n_rows for r in web.observations_daily_cycle(spark, small, state).collect()}
+    second = {r.step: r.n_rows for r in web.observations_daily_cycle(spark, small, state).collect()}
+    assert first == second
+    idx = os.path.join(state, "name_index")
+    assert lake.latest_version(spark, idx) == 2
+    v1 = sorted(map(tuple, spark.read.parquet(os.path.join(idx, "v=000001")).select("id", "term", "tf").collect()))
+    v2 = sorted(map(tuple, spark.read.parquet(os.path.join(idx, "v=000002")).select("id", "term", "tf").collect()))
+    assert v1 == v2
