@@ -223,6 +223,8 @@ def catalog_archive_index(spark: SparkSession, root: str, out_path: str | None =
     index = _index(spark, root)
     index.write.mode("overwrite").parquet(os.path.join(path, "parquet"))
     index = spark.read.parquet(os.path.join(path, "parquet"))
+    # One row per calendar day, so the JSON index and the report are single
+    # small files however many polls and archives there are.
     index.coalesce(1).write.mode("overwrite").json(os.path.join(path, "json"))
     C.archive_report_lines(index).select("value").coalesce(1).write.mode("overwrite").text(
         os.path.join(path, "report"))
