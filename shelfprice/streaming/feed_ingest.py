@@ -37,9 +37,13 @@ def _load_batch(spark: SparkSession, rules: DataFrame, lake_root: str):
         (batch.withColumn("batch", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("dump", "batch").parquet(raw_path))
-        touched = batch.select("dump").distinct()
+        # A micro-batch touches a few dumps (days); naming them makes the read
+        # of the raw line table prune to those dump partitions.
+        touched = [r["dump"] for r in batch.select("dump").distinct().collect()]
+        if not touched:
+            return
         lines = (spark.read.parquet(raw_path)
-                 .join(touched, "dump", "left_semi")
+                 .filter(F.col("dump").isin(touched))
                  .select("dump", "dataset", "file", "line_no", "text")
                  .dropDuplicates(["dump", "dataset", "file", "line_no"]))
         feed_load(spark, lines, rules, lake_root,
