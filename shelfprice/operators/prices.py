@@ -481,3 +481,21 @@ r AS (SELECT id_producto, trim(replace(productos_descripcion, chr(9), ' ')) AS d
 SELECT d AS productos_descripcion, w.id AS id_producto, w.b AS productos_marca
 FROM (SELECT d, arg_min({'id': id_producto, 'b': b}, (id_producto, b IS NOT NULL, b)) AS w FROM r GROUP BY d)
 """
+
+BASKET_PRICES_SQL = """
+WITH b AS (SELECT id_producto FROM prices GROUP BY id_producto
+           ORDER BY count(DISTINCT id_comercio) DESC, id_producto LIMIT 40)
+SELECT p.id_producto, p.snapshot_date, p.id_comercio, p.id_bandera, p.id_sucursal, p.productos_precio_lista,
+       s.sucursales_provincia, s.sucursales_latitud, s.sucursales_longitud
+FROM prices p JOIN b USING (id_producto)
+JOIN stores s USING (snapshot_date, id_comercio, id_bandera, id_sucursal)
+"""
+
+MAP_FEATURES_SQL = _NEWEST_STORE_PRICES + """
+SELECT concat_ws('-', sp.id_producto, sp.id_comercio, sp.id_bandera, sp.id_sucursal) AS feature_id,
+       sp.id_producto, sucursales_longitud::DOUBLE AS lon, sucursales_latitud::DOUBLE AS lat,
+       productos_precio_lista::DOUBLE AS price, comercio_bandera_nombre AS banner,
+       c.productos_descripcion AS description
+FROM sp LEFT JOIN products c ON c.id_comercio = sp.id_comercio AND c.id_producto = sp.id_producto
+WHERE sucursales_latitud IS NOT NULL AND sucursales_longitud IS NOT NULL
+"""
