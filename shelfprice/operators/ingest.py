@@ -38,7 +38,7 @@ def dataset_discover(lines: DataFrame) -> DataFrame:
 
 
 def dataset_facts(lines: DataFrame) -> DataFrame:
-    """Per directory in one pass: name-derived facts, whether it has price lines, its CUIT.
+    """Per directory in one pass: name-derived facts, price lines present, CUIT, file names.
 
     The CUIT is field 3 of the first data line of the merchant file, split on
     ``|`` or ``;``. One aggregation over the line table (combined map-side)
@@ -48,7 +48,8 @@ def dataset_facts(lines: DataFrame) -> DataFrame:
                    & ~FX.is_blank_or_footer(F.col("text")))
     per_dir = lines.groupBy(*DATASET).agg(
         F.max((F.col("file") == S.PRODUCT_FILE).cast("int")).alias("_p"),
-        F.min_by(F.when(banner_data, F.col("text")), F.when(banner_data, F.col("line_no"))).alias("_t"))
+        F.min_by(F.when(banner_data, F.col("text")), F.when(banner_data, F.col("line_no"))).alias("_t"),
+        F.array_sort(F.collect_set("file")).alias("files"))
     cuit = F.trim(FX.field(F.split("_t", "[|;]", -1), 3))
     return per_dir.select(
         "dump", "dataset",
@@ -56,7 +57,8 @@ def dataset_facts(lines: DataFrame) -> DataFrame:
         FX.first_date_in("dataset").alias("dataset_date"),
         FX.first_date_in("dump").alias("snapshot_date"),
         (F.col("_p") == 1).alias("has_prices"),
-        F.when(cuit != "", cuit).alias("cuit"))
+        F.when(cuit != "", cuit).alias("cuit"),
+        "files")
 
 
 def dataset_completeness(files: DataFrame) -> DataFrame:

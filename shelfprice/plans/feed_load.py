@@ -35,9 +35,9 @@ def stage_typed(spark: SparkSession, lines: DataFrame, rules: DataFrame, stage:
     """Repair, de-duplicate and type the lines of kept datasets, staging each step once.
 
     Written stages (under ``stage``, a folder below the checkpoint root) cut the
-    lineage: one pass over the feed finds every directory's facts and CUIT, one
-    pass writes the repaired and de-duplicated lines, and the three typed
-    tables are read from those staged lines instead of re-parsing the feed.
+    lineage: one pass over the feed finds every directory's facts, CUIT and
+    files, one pass writes the repaired and de-duplicated lines, and the three
+    typed tables are read from those staged lines instead of re-parsing the feed.
     """
     facts = _stage(spark, I.dataset_facts(lines), os.path.join(stage, "facts"))
     datasets = facts.filter("has_prices").select(
@@ -53,7 +53,10 @@ def stage_typed(spark: SparkSession, lines: DataFrame, rules: DataFrame, stage:
     out["prices"] = _stage(spark, I.prices_scan(deduped), os.path.join(stage, "prices"))
     out["stores"] = _stage(spark, I.stores_scan(deduped), os.path.join(stage, "stores"))
     out["banners"] = _stage(spark, I.banners_scan(deduped), os.path.join(stage, "banners"))
-    out["files"] = _stage(spark, deduped.select(*DATASET, "file").distinct(), os.path.join(stage, "files"))
+    # Repairs and de-duplication never remove a whole file, so the kept
+    # datasets' files come from the directory facts, not another pass.
+    out["files"] = _stage(spark, facts.join(kept, DATASET, "left_semi")
+                          .select(*DATASET, F.explode("files").alias("file")), os.path.join(stage, "files"))
     return out
 
 
