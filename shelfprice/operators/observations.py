@@ -153,9 +153,10 @@ def freshness_check(obs: DataFrame, hosts: DataFrame, saved_lists: DataFrame | N
             F.lit("bestsellers").alias("retailer"), F.col("n_rows").cast("long"),
             F.lit(min_lists).cast("long").alias("min_rows")))
     checked = per_retailer.withColumn("ok", F.col("n_rows") >= F.col("min_rows"))
-    healthy = checked.agg(F.min(F.col("ok").cast("int")).alias("_h")).withColumn("_k", F.lit(1))
-    return checked.withColumn("_k", F.lit(1)).join(healthy, "_k").select(
-        "retailer", "n_rows", "min_rows", "ok", (F.col("_h") == 1).alias("healthy"))
+    # One row per retailer plus the lists row, so one window spans the answer.
+    everything = Window.partitionBy(F.lit(0))
+    return checked.select("retailer", "n_rows", "min_rows", "ok",
+                          F.bool_and("ok").over(everything).alias("healthy"))
 
 
 def url_registry_upsert(old: DataFrame, new_urls: DataFrame, as_of) -> DataFrame:
