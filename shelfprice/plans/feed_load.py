@@ -148,6 +148,21 @@ def feed_load(spark: SparkSession, lines: DataFrame, rules: DataFrame, lake_root
     return manifest.select(*MANIFEST_COLUMNS)
 
 
+def feed_backfill(spark: SparkSession, location: str, rules: DataFrame, lake_root: str,
+                  stage: str | None = None) -> DataFrame:
+    """Load every dump stored under ``location`` (archives or unpacked folders).
+
+    The archives are expanded once into staged lines (checkpointed, so the
+    load's several passes do not read the archives again), then loaded like
+    the line table. Returns the manifest.
+    """
+    from ..session import staged
+    from ..sources.archives import archive_expand, archive_lines
+
+    lines = staged(archive_lines(archive_expand(spark, location)))
+    return feed_load(spark, lines, rules, lake_root, stage)
+
+
 # ------------------------------------------------------------ lake access
 
 _LOADED: dict[tuple[str, str], str] = {}
