@@ -322,37 +322,41 @@ def approx_distinct_products(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------ daily cycle
 
-def observations_daily_cycle(spark: SparkSession, root: str, state_root: str | None = None) -> DataFrame:
-    """One daily web cycle over the stored captures.
-
-    Registers discovered URLs into a new registry version, extracts
-    observations from the product pages, appends the accepted ones to the
-    day-partitioned log (once, however often the cycle is re-run for the same
-    captures) and refreshes the observation-name index as a new version.
-    Returns one row per step with the number of rows it wrote.
+def run_daily_cycle(spark: SparkSession, captures: DataFrame, hosts: DataFrame, base_registry: DataFrame,
+                    base_log: DataFrame, state: str, batch_id: str, as_of=REGISTRY_AS_OF) -> DataFrame:
+    """One web cycle over a set of stored captures, keeping its state under ``state``.
+
+    Registers the URLs the captures' sitemaps and listings name into a new
+    registry version (starting from ``base_registry`` the first time),
+    extracts observations from the product pages (kept per batch), appends
+    the accepted ones to the day-partitioned log under ``batch_id`` (so a
+    repeated batch replaces itself) and brings the observation-name index up
+    to date from its previous version with only this batch's rows (the first
+    time it is built from ``base_log`` and those rows). Returns one row per
+    step with the number of rows it holds afterwards.
     """
-    state = state_root or scratch_dir(spark, "daily-cycle")
-    registry = O.url_registry_upsert(_t(spark, root, "url_registry"), discovered_urls(spark, root),
-                                     REGISTRY_AS_OF)
-    reg_path = lake.write_versioned(spark, registry, os.path.join(state, "url_registry"))
-    extracted = W.observations_extract(_t(spark, root, "captures"), _t(spark, root, "retailer_hosts"))
+    reg_root = os.path.join(state, "url_registry")
+    registry = lake.read_versioned(spark, reg_root)
+    found = W.sitemap_urls(captures).unionByName(W.listing_urls(captures)).distinct()
+    merged = O.url_registry_upsert(registry if registry is not None else base_registry, found, as_of)
+    reg_path = lake.write_versioned(spark, merged, reg_root)
+    extracted = W.observations_extract(captures, hosts)
     ex_path = os.path.join(state, "extracted")
-    extracted.write.mode("overwrite").parquet(ex_path)
-    extracted = spark.read.parquet(ex_path)
+    (extracted.withColumn("batch", F.lit(batch_id))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch").parquet(ex_path))
+    extracted = spark.read.parquet(ex_path).filter(F.col("batch") == batch_id)
     accepted = (extracted.filter(F.col("error").isNull())
                 .withColumn("id", F.xxhash64("url", "fetched_at"))
-                .drop("capture_id", "retailer", "error"))
+                .drop("capture_id", "retailer", "error", "batch"))
     log_path = os.path.join(state, "observations")
-    O.observations_append(accepted, log_path, "captures")
+    O.observations_append(accepted, log_path, batch_id)
     log = O.read_log(spark, log_path)
-    # The name index is brought up to date from its previous version with only
-    # this cycle's rows (an update that equals a rebuild); the first cycle
-    # builds it from the stored log and the new rows.
     idx_root = os.path.join(state, "name_index")
     previous = lake.read_versioned(spark, idx_root)
-    fresh = log.filter(F.col("batch") == "captures").select(*[f.name for f in O.OBSERVATION_SCHEMA.fields])
+    fresh = log.filter(F.col("batch") == batch_id).select(*[f.name for f in O.OBSERVATION_SCHEMA.fields])
     if previous is None:
-        index = SR.name_index(_t(spark, root, "observations").unionByName(fresh))
+        index = SR.name_index(base_log.unionByName(fresh))
     else:
         index = SR.search_index_update(previous, fresh, fresh.limit(0).select("id"))
     idx_path = lake.write_versioned(spark, index, idx_root)
@@ -365,3 +369,11 @@ def observations_daily_cycle(spark: SparkSession, root: str, state_root: str | N
         row = df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(step).alias("step"), "n_rows")
         out = row if out is None else out.unionByName(row)
     return out
+
+
+def observations_daily_cycle(spark: SparkSession, root: str, state_root: str | None = None) -> DataFrame:
+    """One daily web cycle over the stored captures (see :func:`run_daily_cycle`)."""
+    state = state_root or scratch_dir(spark, "daily-cycle")
+    return run_daily_cycle(spark, _t(spark, root, "captures"), _t(spark, root, "retailer_hosts"),
+                           _t(spark, root, "url_registry"), _t(spark, root, "observations"),
+                           state, "captures")
