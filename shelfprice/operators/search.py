@@ -53,10 +53,19 @@ def query_terms(queries: DataFrame) -> DataFrame:
             .distinct())
 
 
+# A query batch with at most this many distinct terms has them pushed into the
+# postings scan as an IN filter (row groups of sorted postings are skipped).
+MAX_PUSHED_TERMS = 10_000
+
+
 def search_bm25(postings: DataFrame, stats: DataFrame, queries: DataFrame, key: list[str],
                 field: str = "description") -> DataFrame:
     """BM25 score of each matching document for each query, rounded to 6 places."""
     p = postings.filter(F.col("field") == field)
+    terms = [r["term"] for r in query_terms(queries).select("term").distinct()
+             .limit(MAX_PUSHED_TERMS + 1).collect()]
+    if len(terms) <= MAX_PUSHED_TERMS:
+        p = p.filter(F.col("term").isin(terms))
     st = stats.filter(F.col("field") == field).select("n_docs", "avg_len").first()
     df = p.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     qt = bounded_broadcast(query_terms(queries))
