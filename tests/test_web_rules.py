@@ -160,3 +160,13 @@ def test_daily_cycle_rerun_keeps_index_equal_to_rebuild(spark, small):
     v1 = sorted(map(tuple, spark.read.parquet(os.path.join(idx, "v=000001")).select("id", "term", "tf").collect()))
     v2 = sorted(map(tuple, spark.read.parquet(os.path.join(idx, "v=000002")).select("id", "term", "tf").collect()))
     assert v1 == v2
+
+
+def test_bm25_same_with_and_without_pushed_terms(spark, small, monkeypatch):
+    from shelfprice.operators import search as SR
+    from shelfprice.plans import web
+
+    pushed = sorted(map(tuple, web.search_bm25(spark, small).collect()))
+    monkeypatch.setattr(SR, "MAX_PUSHED_TERMS", 0)
+    unpushed = sorted(map(tuple, web.search_bm25(spark, small).collect()))
+    assert pushed == unpushed and pushed
