@@ -9,19 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .text_columns import let, words
+from .text_columns import FUNCTION_WORDS, let, words
 
 WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
-
-# Frequent function words of English, German, French and Spanish.
-STOP_WORDS = (
-    "the of and to in a is that for it as was with be by on not he his but at are this have from or had an they "
-    "der die das und zu den ist ein eine mit von im auf nicht sich auch es dem des "
-    "le la les de et un une que en du au est pour dans par sur ne se il plus avec "
-    "el y los las del con por para al lo como su"
-).split()
+STOP_WORDS = sorted({w for words_of in FUNCTION_WORDS for w in words_of})
 
 # Measure, smallest and largest accepted value (null: no limit).
 THRESHOLDS = (

@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
+from .lm_scoring import score_texts
 from .mixing import mix_sources
+from .near_duplicates import near_duplicates
+from .neighbours import nearest_neighbours
 from .packing import pack_documents, piece_table_of
 from .quality_rules import quality_rules
 from .sharding import shard_documents
 from .token_counts import token_counts
 from .token_files import read_token_files, write_token_files
 from .token_ids import default_vocabulary
+from .warc import read_archives, resolve_revisits, write_archives
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_50k.json"
@@ -53,3 +57,23 @@ def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
     return (shard_documents(read_table(spark, root, "documents"))
             .select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                     F.lit(None).cast("int").alias("grown_shard")))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth vector."""
+    return nearest_neighbours(read_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Archive all pages, then list what the archives hold."""
+    return resolve_revisits(read_archives(write_archives(read_table(spark, root, "pages"))))
+
+
+def document_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the class of near copies it belongs to."""
+    return near_duplicates(read_table(spark, root, "documents")).drop("text_key")
+
+
+def scored_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's probability under a language model of the training part."""
+    return score_texts(read_table(spark, root, "documents"))
