@@ -21,8 +21,8 @@ from ..session import scratch_dir, ship_package, staged
 
 RUN_WORDS = 5
 SIMILARITY = 0.8
-BANDS = 32
-MINIMA = 3
+BANDS = 40
+MINIMA = 4
 # Hash values held at once for a very long text.
 HELD_VALUES = 1 << 22
 
