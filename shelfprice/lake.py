@@ -84,8 +84,10 @@ def read_dated(spark: SparkSession, path: str, dates=None) -> DataFrame:
 
 
 def latest_version(spark: SparkSession, path: str) -> int | None:
-    found = [int(m.group(1)) for m in (VERSION_DIR.match(d) for d in list_dirs(spark, path)) if m]
-    return max(found) if found else None
+    """The newest version whose write was completed."""
+    found = sorted((d for d in list_dirs(spark, path) if VERSION_DIR.match(d)), reverse=True)
+    done = (d for d in found if path_exists(spark, os.path.join(path, d, "_SUCCESS")))
+    return next((int(VERSION_DIR.match(d).group(1)) for d in done), None)
 
 
 def read_versioned(spark: SparkSession, path: str) -> DataFrame | None:
@@ -98,7 +100,8 @@ def read_versioned(spark: SparkSession, path: str) -> DataFrame | None:
 
 def write_versioned(spark: SparkSession, df: DataFrame, path: str) -> str:
     """Write ``df`` as the next version; the version it was read from stays."""
-    v = (latest_version(spark, path) or 0) + 1
+    taken = [int(m.group(1)) for m in map(VERSION_DIR.match, list_dirs(spark, path)) if m]
+    v = max(taken, default=0) + 1
     target = os.path.join(path, f"v={v:06d}")
     df.write.mode("errorifexists").option("compression", "zstd").parquet(target)
     return target

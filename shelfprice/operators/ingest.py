@@ -302,7 +302,7 @@ def load_gate(datasets: DataFrame, lines_kept: DataFrame, prices: DataFrame,
                .groupBy(*DATASET, "tag", "k1", "k2", "k3", "k4", "_null")
                .agg(F.count(F.lit(1)).alias("_n")))
     dups = per_key.groupBy(*DATASET).agg(
-        F.sum(F.when(F.col("_null"), F.col("_n")).when(F.col("_n") > 1, 1).otherwise(0)).alias("dup_keys"))
+        F.count_if(F.col("_null") | (F.col("_n") > 1)).alias("dup_keys"))
     required = F.array(*[F.lit(f) for f in S.REQUIRED_FILES])
     local = (
         datasets.select(*DATASET)

@@ -54,12 +54,9 @@ def retailers_containing(url: Column, hosts: list[tuple[str, str]], case_insensi
     return F.filter(F.array(*hits), lambda x: x.isNotNull())
 
 
-def host_list(hosts: DataFrame, max_rows: int = 10_000) -> list[tuple[str, str]]:
-    """The retailer host table as a short Python list (it is a small fixed table)."""
-    rows = hosts.select("retailer", "host").limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError("retailer host table is unexpectedly large")
-    return [(r["retailer"], r["host"]) for r in rows]
+def host_list(hosts: DataFrame) -> list[tuple[str, str]]:
+    """The retailer host table as a Python list: one row per retailer site that is followed."""
+    return [(r["retailer"], r["host"]) for r in hosts.select("retailer", "host").collect()]
 
 
 def latest_price_by_retailer(obs: DataFrame, hosts: DataFrame) -> DataFrame:

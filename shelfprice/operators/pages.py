@@ -91,8 +91,9 @@ def page_meta_offers(captures: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ JSON-LD
 
-LD_SCHEMA = ("struct<`@type`:string,name:string,image:string,sku:string,"
-             "offers:struct<offers:array<struct<availability:string>>>,_corrupt:string>")
+# Values of any shape can be read as text, so only a block that is not JSON is corrupt.
+LD_SCHEMA = "struct<`@type`:string,name:string,image:string,sku:string,_corrupt:string>"
+LD_OFFERS = "struct<offers:struct<offers:array<struct<availability:string>>>>"
 LD_IMAGE_LIST = "struct<image:array<string>>"
 
 
@@ -103,12 +104,13 @@ def json_ld_fields(body: Column) -> dict[str, Column]:
     parsed = F.transform(blocks, lambda s: F.struct(
         F.from_json(s, LD_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}).alias("j"),
         F.from_json(s, LD_IMAGE_LIST).alias("img"),
+        F.from_json(s, LD_OFFERS)["offers"].alias("offers"),
         s.alias("raw")))
     good = F.filter(parsed, lambda p: p["j"].isNotNull() & p["j"]["_corrupt"].isNull()
                     & (p["j"]["@type"] == "Product"))
     prod = _first(good)
     j = prod["j"]
-    offers = j["offers"]["offers"]
+    offers = prod["offers"]["offers"]
     first_avail = _first(offers)["availability"]
     stock = F.when(first_avail == IN_STOCK, F.lit(True)).when(first_avail == OUT_OF_STOCK, F.lit(False))
     image_is_list = prod["img"]["image"].isNotNull()
@@ -116,7 +118,7 @@ def json_ld_fields(body: Column) -> dict[str, Column]:
              .when(j["name"].isNull(), F.lit("missing name"))
              .when(image_is_list, F.lit("image is a list"))
              .when(j["image"].isNull(), F.lit("missing image"))
-             .when(j["offers"].isNull() | offers.isNull(), F.lit("missing offers"))
+             .when(offers.isNull(), F.lit("missing offers"))
              .when(F.size(offers) == 0, F.lit("empty offers"))
              .when(stock.isNull(), F.lit("bad availability")))
     return {"name": j["name"], "image": F.when(~image_is_list, j["image"]), "sku": j["sku"],
@@ -219,7 +221,7 @@ def sitemap_urls(captures: DataFrame) -> DataFrame:
     rows = ok_pages(captures).filter(F.col("body").contains("<urlset"))
     locs = rows.select(F.explode(F.regexp_extract_all(
         "body", F.lit(r"(?is)<loc>(.*?)</loc>"), 1)).alias("loc"))
-    return (locs.select(H.html_unescape(F.trim("loc")).alias("url"))
+    return (locs.select(F.regexp_replace(H.html_unescape("loc"), r"(?U)^\s+|\s+$", "").alias("url"))
             .filter(F.col("url") != "").distinct())
 
 
@@ -338,8 +340,11 @@ def is_product_page(url: Column, body: Column) -> Column:
 
 
 def product_pages(captures: DataFrame, hosts: DataFrame) -> DataFrame:
-    """Routed 200 captures that are product pages (not sitemaps, listings or JSON)."""
-    routed = page_route(ok_pages(captures), hosts).filter(F.col("retailer").isNotNull())
+    """Routed 200 captures that are product pages (not sitemaps, listings or JSON).
+
+    A page with an empty body is one too: its readers find nothing and reject it.
+    """
+    routed = page_route(captures.filter(F.col("status") == 200), hosts).filter(F.col("retailer").isNotNull())
     return routed.filter(is_product_page(F.col("page_url"), F.col("body")))
 
 
@@ -359,7 +364,7 @@ def observations_extract(captures: DataFrame, hosts: DataFrame) -> DataFrame:
     """
     ship_package()
     pages = product_pages(captures, hosts)
-    body = F.col("body")
+    body = F.coalesce(F.col("body"), F.lit(""))
     r = F.col("recipe")
     struct = lambda fields: F.struct(*[c.alias(n) for n, c in fields.items()])
     wide = pages.select(

@@ -9,6 +9,7 @@ product, so a product sold in every store does not land in one task.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -241,7 +242,7 @@ def price_outlier_filter(store_prices: DataFrame) -> DataFrame:
                             F.col("productos_precio_lista")))
     bounds = cum.groupBy("id_producto").agg(at(0.1).alias("_lo"), at(0.9).alias("_hi"))
     p = F.col("productos_precio_lista")
-    spread = F.lit(1.5) * (F.col("_hi") - F.col("_lo"))
+    spread = F.lit(Decimal("1.5")) * (F.col("_hi") - F.col("_lo"))
     return (priced.join(bounds, "id_producto")
             .filter((p >= F.col("_lo") - spread) & (p <= F.col("_hi") + spread))
             .select("id_producto", "id_comercio", "id_bandera", "id_sucursal", "productos_precio_lista"))

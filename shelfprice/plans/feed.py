@@ -14,14 +14,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .. import lake
 from .. import schemas as S
 from ..operators import ingest as I
 from ..operators import prices as P
 from ..operators import validate as V
 from ..session import scratch_dir
 from ..sources.tables import read_table
-from .feed_load import gate_and_manifest, lake_for, lake_table, staged_tables
+from .feed_load import gate_and_manifest, lake_for, lake_table, loaded_dates, staged_tables
 
 # Reference time of the "newest datasets" and "stale prices" reports.
 AS_OF = dt.date(2024, 9, 16)
@@ -119,8 +118,9 @@ def product_catalog_merge(spark: SparkSession, root: str) -> DataFrame:
 
 
 def snapshot_scan(spark: SparkSession, root: str, dates=None) -> DataFrame:
-    from ..lake import read_dated
-    df = read_dated(spark, os.path.join(lake_for(spark, root), S.PRICES), dates)
+    df = lake_table(spark, lake_for(spark, root), S.PRICES)
+    if dates is not None:
+        df = df.filter(F.col("snapshot_date").isin([F.lit(d).cast("date") for d in dates]))
     return df.select("snapshot_date", "dataset", "id_comercio", "id_bandera", "id_sucursal",
                      "id_producto", "productos_ean", "productos_precio_lista",
                      "productos_precio_referencia")
@@ -185,7 +185,7 @@ def _lake(spark, root):
 def store_prices_newest(spark: SparkSession, root: str) -> DataFrame:
     """Prices of the newest snapshot date (found from the lake's date folders)."""
     prices, stores, banners, lr = _lake(spark, root)
-    date = lake.newest_date(spark, os.path.join(lr, S.PRICES))
+    date = max(loaded_dates(spark, lr), default=None)
     return P.product_store_prices(prices, stores, banners, date=date)
 
 

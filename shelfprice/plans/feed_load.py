@@ -10,6 +10,7 @@ same input writes the same tables.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import os
 
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from .. import lake
 from .. import schemas as S
+from ..functions import fields as FX
 from ..operators import ingest as I
 from ..session import checkpoint_root, scratch_dir
 
@@ -94,16 +96,32 @@ def _with_dates(df: DataFrame, accepted: DataFrame) -> DataFrame:
     return df.filter(~F.col("rejected")).join(accepted, DATASET)
 
 
+def _damaged_rows(damaged: DataFrame) -> DataFrame:
+    """Manifest rows of datasets that could not be read whole."""
+    return damaged.select(
+        *DATASET, FX.merchant_id_in("dataset").alias("id_comercio"), FX.first_date_in("dataset").alias("dataset_date"),
+        FX.first_date_in("dump").alias("snapshot_date"), F.lit("rejected").alias("status"),
+        F.lit("damaged archive").alias("reason"),
+        *[F.lit(0).cast("long").alias(f"n_{n}") for n in ("prices", "stores", "banners")])
+
+
 def feed_load(spark: SparkSession, lines: DataFrame, rules: DataFrame, lake_root: str,
-              stage: str | None = None) -> DataFrame:
+              stage: str | None = None, damaged: DataFrame | None = None) -> DataFrame:
     """Run the whole load and return the manifest as written.
 
     ``lines`` is the staged line table of any number of dumps; ``lake_root`` the
-    lake folder. Every snapshot date present in the input is replaced.
+    lake folder. Every snapshot date present in the input is replaced: a date of
+    which nothing could be loaded has no loaded dataset in its new manifest, and
+    readers skip it. ``damaged`` names datasets (``dump``, ``dataset``) that could not
+    be read whole: none of their lines is loaded, and the manifest says why.
     """
+    if damaged is not None:
+        lines = lines.join(damaged, DATASET, "left_anti")
     stage = stage or scratch_dir(spark, "feed-stage")
     staged = stage_typed(spark, lines, rules, stage)
     gate, manifest = gate_and_manifest(staged)
+    if damaged is not None:
+        manifest = manifest.unionByName(_damaged_rows(damaged))
     manifest_path = os.path.join(stage, "manifest")
     manifest.write.mode("overwrite").parquet(manifest_path)
     manifest = spark.read.parquet(manifest_path)
@@ -154,13 +172,14 @@ def feed_backfill(spark: SparkSession, location: str, rules: DataFrame, lake_roo
 
     The archives are expanded once into staged lines (checkpointed, so the
     load's several passes do not read the archives again), then loaded like
-    the line table. Returns the manifest.
+    the line table. A dataset of which any part is damaged is rejected whole.
+    Returns the manifest.
     """
     from ..session import staged
-    from ..sources.archives import archive_expand, archive_lines
+    from ..sources.archives import archive_expand, archive_lines, damaged_datasets
 
-    lines = staged(archive_lines(archive_expand(spark, location)))
-    return feed_load(spark, lines, rules, lake_root, stage)
+    expanded = staged(archive_expand(spark, location))
+    return feed_load(spark, archive_lines(expanded), rules, lake_root, stage, damaged_datasets(expanded))
 
 
 # ------------------------------------------------------------ lake access
@@ -187,10 +206,21 @@ def lake_for(spark: SparkSession, lines_root: str) -> str:
     return _LOADED[key]
 
 
+def loaded_dates(spark: SparkSession, lake_root: str) -> list[dt.date]:
+    """Snapshot dates whose latest load accepted a dataset, in order: one per feed day."""
+    manifest = spark.read.parquet(os.path.join(lake_root, S.MANIFEST))
+    rows = manifest.filter("status = 'loaded' AND snapshot_date IS NOT NULL").select("snapshot_date").distinct()
+    return sorted(r["snapshot_date"] for r in rows.collect())
+
+
 def lake_table(spark: SparkSession, lake_root: str, name: str) -> DataFrame:
+    """A table of the lake; of dated tables, the dates that hold loaded datasets."""
     if name == S.PRODUCTS:
         return lake.read_versioned(spark, os.path.join(lake_root, S.PRODUCTS))
-    return spark.read.parquet(os.path.join(lake_root, name))
+    table = spark.read.parquet(os.path.join(lake_root, name))
+    if name == S.MANIFEST:
+        return table
+    return table.filter(F.col("snapshot_date").isin(loaded_dates(spark, lake_root)))
 
 
 def staged_tables(spark: SparkSession, lake_root: str) -> dict:

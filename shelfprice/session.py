@@ -74,11 +74,11 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession | None = None) -> None:
     """Make this package importable in Python workers (once per application).
 
-    The package is zipped into the checkpoint root, a folder every node can
-    read, and added with ``addPyFile``. Jobs that run pandas UDFs call this
-    before they build their plan.
+    Spark copies the zipped package from the driver to every executor, so this
+    works whatever kind of folder the session's checkpoints go to. Jobs that run
+    Python functions call this before they build their plan.
     """
-    import zipfile
+    import shutil
 
     spark = spark or SparkSession.getActiveSession()
     if spark is None:
@@ -87,16 +87,6 @@ def ship_package(spark: SparkSession | None = None) -> None:
     if app in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    root = checkpoint_root(spark)
-    local_root = root[len("file:"):] if root.startswith("file:") else root
-    target = os.path.join(local_root, f"shelfprice-code-{app}-{uuid.uuid4().hex[:8]}.zip")
-    if "://" not in local_root:
-        os.makedirs(local_root, exist_ok=True)
-        with zipfile.ZipFile(target, "w") as zf:
-            for base, _, files in os.walk(pkg_dir):
-                for f in files:
-                    if f.endswith(".py"):
-                        full = os.path.join(base, f)
-                        zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-        spark.sparkContext.addPyFile(target)
+    base = os.path.join(tempfile.mkdtemp(prefix="shelfprice-code-"), f"shelfprice-{uuid.uuid4().hex[:8]}")
+    spark.sparkContext.addPyFile(shutil.make_archive(base, "zip", os.path.dirname(pkg_dir), os.path.basename(pkg_dir)))
     _SHIPPED.add(app)

@@ -3,7 +3,7 @@
 New feed-line files landing in a folder are picked up by a file stream. Each
 micro-batch first stores its lines in the lake's raw line table (one
 sub-partition per batch, so a replayed batch overwrites itself), then reloads
-every dump the batch touched from all of that dump's stored lines. A dump seen
+every dump of the dates that the batch touched from all of their stored lines. A dump seen
 again with new datasets therefore replaces its snapshot date, and the
 streaming checkpoint makes a restart resume without skipping or repeating a
 dump.
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from ..functions.fields import first_date_in
 from ..plans.feed_load import feed_load
 
 FEED_LINES_SCHEMA = T.StructType([
@@ -37,13 +38,15 @@ def _load_batch(spark: SparkSession, rules: DataFrame, lake_root: str):
         (batch.withColumn("batch", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("dump", "batch").parquet(raw_path))
-        # A micro-batch touches a few dumps (days); naming them makes the read
-        # of the raw line table prune to those dump partitions.
-        touched = [r["dump"] for r in batch.select("dump").distinct().collect()]
-        if not touched:
+        # A micro-batch touches a few days. A load replaces whole dates, so every dump
+        # of those dates is read back; the filters prune to their partitions.
+        dumps = [r["dump"] for r in batch.select("dump").distinct().collect()]
+        if not dumps:
             return
-        lines = (spark.read.parquet(raw_path)
-                 .filter(F.col("dump").isin(touched))
+        raw = spark.read.parquet(raw_path)
+        date = first_date_in("dump")
+        dates = [r["date"] for r in batch.select(date.alias("date")).distinct().collect() if r["date"]]
+        lines = (raw.filter(F.col("dump").isin(dumps) | F.coalesce(date.isin(dates), F.lit(False)))
                  .select("dump", "dataset", "file", "line_no", "text")
                  .dropDuplicates(["dump", "dataset", "file", "line_no"]))
         feed_load(spark, lines, rules, lake_root,
