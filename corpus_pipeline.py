@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shelfprice.llm.mixing import mix_sources
 from shelfprice.llm.near_duplicates import near_duplicates
 from shelfprice.llm.packing import pack_documents
-from shelfprice.llm.quality_rules import quality_rules
+from shelfprice.llm.quality_rules import accepted_documents
 from shelfprice.llm.queries import WORD_VOCABULARY
 from shelfprice.llm.token_ids import default_vocabulary
 from shelfprice.session import scratch_dir
@@ -23,7 +23,7 @@ from shelfprice.session import scratch_dir
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules accept."""
-    return quality_rules(docs).filter("kept").select("doc.*")
+    return accepted_documents(docs)
 
 
 def _matched(docs: DataFrame, chosen: DataFrame) -> DataFrame:

@@ -95,3 +95,14 @@ def quality_rules(docs: DataFrame, text_col: str = "text", thresholds=THRESHOLDS
                           "base_failed": failed})
             .withColumn("kept", ~F.col("base_failed") & _accepted(thresholds))
             .drop("exclamations", "stop_words", "n_lines"))
+
+
+def accepted_documents(docs: DataFrame, text_col: str = "text", thresholds=THRESHOLDS) -> DataFrame:
+    """The rows that the rules keep, with their own columns.
+
+    A filter on the verdict alone would be moved below the measures and compute each
+    of them again wherever the rules name it. A row number cannot be moved, so the
+    condition on it holds the filter in its place.
+    """
+    judged = quality_rules(docs, text_col, thresholds).withColumn("row", F.monotonically_increasing_id())
+    return judged.filter(F.col("kept") & (F.col("row") >= 0)).select("doc.*")
