@@ -147,13 +147,72 @@ def components(links: DataFrame) -> DataFrame:
         before = now
 
 
+def _run_task(batches):
+    """The labelled runs of coded texts."""
+    for batch in batches:
+        runs = [labelled_runs(np.frombuffer(coded.encode("utf-16-le"), "<u2").astype(np.uint64)).view(np.int64)
+                for coded in batch.column(1).to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(runs, pa.list_(pa.int64()))], ["text_key", "runs"])
+
+
+def _split(members: DataFrame, key: str) -> DataFrame:
+    """The members of those keys that more than one group holds."""
+    open_keys = (members.groupBy(key).agg(F.min("group").alias("g0"), F.max("group").alias("g1"))
+                 .filter("g0 != g1").select(key))
+    return members.join(open_keys, key)
+
+
+def _near_length(x: str, y: str, similarity: float) -> Column:
+    return F.least(x, y) >= F.greatest(x, y) * similarity - 1e-9
+
+
+def _with_another_member(members: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of each bucket's members with one drawn from it, another in every bucket.
+
+    A text with many changes may be close to only some members of its group; over its
+    buckets it meets different ones.
+    """
+    drawn = members.groupBy("bucket").agg(F.min_by(
+        F.struct(F.col("text_key").alias("key"), F.col("n_words").alias("n"), F.col("group").alias("g")),
+        F.xxhash64("text_key", "bucket")).alias("drawn"))
+    return (members.join(drawn, "bucket")
+            .filter((F.col("group") != F.col("drawn.g")) & _near_length("n_words", "drawn.n", similarity))
+            .select(F.least("text_key", "drawn.key").alias("a"), F.greatest("text_key", "drawn.key").alias("b")))
+
+
+def _sharing_rare_runs(texts: DataFrame, coded: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of texts in different groups that can share enough of their runs.
+
+    Two texts with the share ``similarity`` of their runs in common also have one in
+    common among the rarest few of each: all but that share, and one more. Pairing
+    on those alone leaves out texts that have only a widespread passage in common.
+    """
+    runs = (coded.join(texts.select("text_key"), "text_key", "left_semi").select("text_key", "coded")
+            .mapInArrow(_run_task, "text_key long, runs array<long>")
+            .select("text_key", F.explode("runs").alias("run")))
+    counts = runs.groupBy("run").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    n_runs = F.greatest(F.col("n_words") - (RUN_WORDS - 1), F.lit(1))
+    spare = F.size("held") - F.ceil(n_runs * similarity - 1e-9) + 1
+    rarest = (runs.join(counts, "run").groupBy("text_key")
+              .agg(F.sort_array(F.collect_list(F.struct("n", "run"))).alias("held")).join(texts, "text_key")
+              .select("text_key", "n_words", "group",
+                      F.explode(F.slice("held", 1, F.greatest(spare, F.lit(0)).cast("int"))).alias("rare"))
+              .select("text_key", "n_words", "group", "rare.run"))
+    members = _split(staged(rarest), "run")
+    x, y = members.alias("x"), members.alias("y")
+    return (x.join(y, (F.col("x.run") == F.col("y.run")) & (F.col("x.text_key") < F.col("y.text_key"))
+                   & (F.col("x.group") != F.col("y.group")) & _near_length("x.n_words", "y.n_words", similarity))
+            .select(F.col("x.text_key").alias("a"), F.col("y.text_key").alias("b")))
+
+
 def text_classes(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``text_key`` and ``root`` of every text (``text_key``, ``text``) that has a near copy.
 
     In each bucket of colliding texts all are first aligned with one of them, which
-    links a large group of copies without comparing its members with each other. Then
-    all pairs of the bucket that are still in different groups are aligned, so no
-    collision is left out.
+    links a large group of copies without comparing its members with each other. Texts
+    of buckets that are still in different groups are then aligned with another member
+    of each bucket, and with the texts that share their rare runs, which finds every
+    pair that shares at least ``similarity`` of its runs.
     """
     spark = texts.sparkSession
     ship_package(spark)
@@ -171,13 +230,10 @@ def text_classes(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     links = staged(_verified(tried, coded, similarity))
     grouped = staged(members.join(components(links).withColumnRenamed("node", "text_key"), "text_key", "left")
                      .select("bucket", "text_key", "n_words", F.coalesce("root", "text_key").alias("group")))
-    split = grouped.groupBy("bucket").agg(F.min("group").alias("g0"), F.max("group").alias("g1")).filter("g0 != g1")
-    open_members = grouped.join(split.select("bucket"), "bucket")
-    x, y = open_members.alias("x"), open_members.alias("y")
-    near_length = F.least("x.n_words", "y.n_words") >= F.greatest("x.n_words", "y.n_words") * similarity - 1e-9
-    rest = (x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.text_key") < F.col("y.text_key"))
-                   & (F.col("x.group") != F.col("y.group")) & near_length)
-            .select(F.col("x.text_key").alias("a"), F.col("y.text_key").alias("b")).distinct()
+    unsettled = staged(_split(grouped, "bucket"))
+    texts_left = staged(unsettled.select("text_key", "n_words", "group").distinct())
+    rest = (_with_another_member(unsettled, similarity)
+            .unionByName(_sharing_rare_runs(texts_left, coded, similarity)).distinct()
             .join(tried, ["a", "b"], "left_anti"))
     return components(links.unionByName(_verified(rest, coded, similarity))).withColumnRenamed("node", "text_key")
 
