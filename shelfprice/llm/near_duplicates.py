@@ -180,7 +180,7 @@ def _with_another_member(members: DataFrame, similarity: float) -> DataFrame:
             .select(F.least("text_key", "drawn.key").alias("a"), F.greatest("text_key", "drawn.key").alias("b")))
 
 
-def _sharing_rare_runs(texts: DataFrame, coded: DataFrame, similarity: float) -> DataFrame:
+def sharing_rare_runs(texts: DataFrame, coded: DataFrame, similarity: float) -> DataFrame:
     """Pairs (a, b) of texts in different groups that can share enough of their runs.
 
     Two texts with the share ``similarity`` of their runs in common also have one in
@@ -195,13 +195,15 @@ def _sharing_rare_runs(texts: DataFrame, coded: DataFrame, similarity: float) ->
     spare = F.size("held") - F.ceil(n_runs * similarity - 1e-9) + 1
     rarest = (runs.join(counts, "run").groupBy("text_key")
               .agg(F.sort_array(F.collect_list(F.struct("n", "run"))).alias("held")).join(texts, "text_key")
-              .select("text_key", "n_words", "group",
-                      F.explode(F.slice("held", 1, F.greatest(spare, F.lit(0)).cast("int"))).alias("rare"))
-              .select("text_key", "n_words", "group", "rare.run"))
+              .select("text_key", "group", n_runs.alias("n_runs"), F.size("held").alias("n_held"),
+                      F.posexplode(F.slice("held", 1, F.greatest(spare, F.lit(0)).cast("int"))).alias("at", "rare"))
+              .select("text_key", "group", "n_runs", (F.col("n_held") - F.col("at")).alias("left"), "rare.run"))
     members = _split(staged(rarest), "run")
     x, y = members.alias("x"), members.alias("y")
+    # At the first run that two texts share, all they have in common is still ahead in both.
+    needed = (F.col("x.n_runs") + F.col("y.n_runs")) * (similarity / (1 + similarity)) - 1e-9
     return (x.join(y, (F.col("x.run") == F.col("y.run")) & (F.col("x.text_key") < F.col("y.text_key"))
-                   & (F.col("x.group") != F.col("y.group")) & _near_length("x.n_words", "y.n_words", similarity))
+                   & (F.col("x.group") != F.col("y.group")) & (F.least("x.left", "y.left") >= needed))
             .select(F.col("x.text_key").alias("a"), F.col("y.text_key").alias("b")))
 
 
@@ -233,7 +235,7 @@ def text_classes(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     unsettled = staged(_split(grouped, "bucket"))
     texts_left = staged(unsettled.select("text_key", "n_words", "group").distinct())
     rest = (_with_another_member(unsettled, similarity)
-            .unionByName(_sharing_rare_runs(texts_left, coded, similarity)).distinct()
+            .unionByName(sharing_rare_runs(texts_left, coded, similarity)).distinct()
             .join(tried, ["a", "b"], "left_anti"))
     return components(links.unionByName(_verified(rest, coded, similarity))).withColumnRenamed("node", "text_key")
 

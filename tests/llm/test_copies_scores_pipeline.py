@@ -7,7 +7,7 @@ from collections import Counter
 
 from corpus_pipeline import STAGES, run
 from shelfprice.llm.lm_scoring import score_texts
-from shelfprice.llm.near_duplicates import near_duplicates
+from shelfprice.llm.near_duplicates import near_duplicates, sharing_rare_runs
 
 
 def word_distance(a, b):
@@ -54,6 +54,29 @@ def test_classes_equal_a_full_comparison(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_rare_runs_pair_all_texts_that_share_most_runs(spark):
+    """Made-up texts of single characters: a common passage, and copies with a few changes."""
+    rng = random.Random(9)
+    chars = lambda n: "".join(chr(0x4000 + rng.randrange(9000)) for _ in range(n))
+    passage = chars(80)
+    texts = [passage + chars(25) for _ in range(15)]
+    for text in [chars(90) for _ in range(10)] + texts[:5]:
+        for changes in (0, 1, 2, 4):
+            copy = list(text)
+            for at in rng.sample(range(len(copy)), changes):
+                copy[at] = chars(1)
+            texts.append("".join(copy) + chars(rng.randrange(4)))
+    runs = [{t[i:i + 5] for i in range(len(t) - 4)} for t in texts]
+    alike = {(i, j) for j in range(len(texts)) for i in range(j)
+             if len(runs[i] & runs[j]) >= 0.8 * len(runs[i] | runs[j])}
+    rows = spark.createDataFrame([(i, len(t), t, i) for i, t in enumerate(texts)],
+                                 "text_key long, n_words int, coded string, group long")
+    found = [tuple(r) for r in sharing_rare_runs(rows.drop("coded"), rows.drop("group"), 0.8).collect()]
+    assert len(alike) > 30 and alike <= set(found)
+    # The texts that have only the passage in common are not paired.
+    assert not any(j < 15 for _, j in found)
+
+
 def test_scores(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/odd/documents.parquet")
     held = {r.doc_id: zlib.crc32(str("" if r.doc_id is None else r.doc_id).encode()) % 5 == 1 for r in docs.collect()}
