@@ -140,7 +140,7 @@ def feed_repair(lines: DataFrame, cuits: DataFrame, rules: DataFrame) -> DataFra
     only ``productos.csv`` lines of datasets with repair rules can change.
     """
     repairs = _repair_rules(rules)
-    keyed = lines.join(cuits, DATASET, "left").join(repairs, "cuit", "left")
+    keyed = lines.join(bounded_broadcast(cuits), DATASET, "left").join(repairs, "cuit", "left")
     fixed = F.when(
         (F.col("file") == S.PRODUCT_FILE) & F.col("_repairs").isNotNull(),
         F.aggregate(
@@ -167,7 +167,7 @@ def feed_dedup_first(lines: DataFrame, cuits: DataFrame, rules: DataFrame) -> Da
         rules.filter(F.col("rule") == "dedup").select("cuit").distinct()
         .withColumn("_dedup", F.lit(True))
     )
-    flagged = (lines.join(cuits, DATASET, "left").join(dedup, "cuit", "left")
+    flagged = (lines.join(bounded_broadcast(cuits), DATASET, "left").join(dedup, "cuit", "left")
                .withColumn("_dedup", F.coalesce("_dedup", F.lit(False))))
     cols = lines.columns
     keep_all = flagged.filter(~F.col("_dedup") | (F.col("file") != S.PRODUCT_FILE)).select(*cols)

@@ -177,8 +177,13 @@ def sku_answers(captures: DataFrame) -> DataFrame:
     sku = F.regexp_extract("url", r"fq=skuId:([^&]+)", 1)
     rows = (ok_pages(captures).filter(F.col("url").contains("fq=skuId:"))
             .withColumn("sku", sku).filter(F.col("sku") != ""))
-    return (rows.groupBy("sku")
-            .agg(F.max_by("body", F.struct("fetched_at", "capture_id")).alias("answer")))
+    return newest_sku_answers(rows.select("sku", F.struct("fetched_at", "capture_id").alias("stored"),
+                                          F.col("body").alias("answer")))
+
+
+def newest_sku_answers(answers: DataFrame) -> DataFrame:
+    """One answer per SKU: the one fetched last; ``stored`` tells when and by which capture."""
+    return answers.groupBy("sku").agg(F.max("stored").alias("stored"), F.max_by("answer", "stored").alias("answer"))
 
 
 def parsed_sku_answers(answers: DataFrame) -> DataFrame:
@@ -348,7 +353,7 @@ def product_pages(captures: DataFrame, hosts: DataFrame) -> DataFrame:
     return routed.filter(is_product_page(F.col("page_url"), F.col("body")))
 
 
-def observations_extract(captures: DataFrame, hosts: DataFrame) -> DataFrame:
+def observations_extract(captures: DataFrame, hosts: DataFrame, answers: DataFrame | None = None) -> DataFrame:
     """One observation or one reject per product page, by the retailer's recipe.
 
     Recipes: ``state`` (EAN from the page state, price and stock from meta
@@ -360,7 +365,8 @@ def observations_extract(captures: DataFrame, hosts: DataFrame) -> DataFrame:
     Every reader is a column expression over the page body, so one projection
     over the product pages computes them all; only markup pages send their
     body through the Python parser. The projected rows no longer carry the
-    body when they are joined to the newest SKU answers (by SKU).
+    body when they are joined to the newest SKU answers (by SKU). These are
+    ``answers`` where given, else those among the captures.
     """
     ship_package()
     pages = product_pages(captures, hosts)
@@ -374,7 +380,7 @@ def observations_extract(captures: DataFrame, hosts: DataFrame) -> DataFrame:
         struct(state_ean_fields(body)).alias("s"),
         markup_fields(F.when(r == "markup", body)).alias("_x"),
     )
-    answers = parsed_sku_answers(sku_answers(captures)).withColumnRenamed("sku", "_sku")
+    answers = parsed_sku_answers(sku_answers(captures) if answers is None else answers).withColumnRenamed("sku", "_sku")
     wide = (wide.withColumn("_sku", F.when(r == "sku", F.col("j.sku")))
             .join(answers, "_sku", "left"))
     k = sku_answer_fields(F.col("_a"))

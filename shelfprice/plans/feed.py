@@ -18,7 +18,7 @@ from .. import schemas as S
 from ..operators import ingest as I
 from ..operators import prices as P
 from ..operators import validate as V
-from ..session import scratch_dir
+from ..session import scratch_dir, staged
 from ..sources.tables import read_table
 from .feed_load import gate_and_manifest, lake_for, lake_table, loaded_dates, staged_tables
 
@@ -50,7 +50,7 @@ def feed_strip_footer(spark: SparkSession, root: str) -> DataFrame:
 
 def feed_repair(spark: SparkSession, root: str) -> DataFrame:
     lines = _lines(spark, root)
-    out = I.feed_repair(lines.filter(F.col("file") == S.PRODUCT_FILE), I.dataset_cuit(lines),
+    out = I.feed_repair(lines.filter(F.col("file") == S.PRODUCT_FILE), staged(I.dataset_cuit(lines)),
                         _rules(spark, root))
     return out.select("dataset", "line_no", "text", "repaired")
 
@@ -65,7 +65,7 @@ def provider_exclude(spark: SparkSession, root: str) -> DataFrame:
 def feed_dedup_first(spark: SparkSession, root: str) -> DataFrame:
     lines = _lines(spark, root)
     price_lines = I.strip_footer(lines.filter(F.col("file") == S.PRODUCT_FILE))
-    return (I.feed_dedup_first(price_lines, I.dataset_cuit(lines), _rules(spark, root))
+    return (I.feed_dedup_first(price_lines, staged(I.dataset_cuit(lines)), _rules(spark, root))
             .select("dataset", "line_no", "text"))
 
 
@@ -90,8 +90,7 @@ def banners_scan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_gate(spark: SparkSession, root: str) -> DataFrame:
-    staged = staged_tables(spark, lake_for(spark, root))
-    gate, _ = gate_and_manifest(staged)
+    gate, _ = gate_and_manifest(staged_tables(spark, lake_for(spark, root)))
     return gate.select("dataset", "bad_rows", "dup_keys", "overlap", "accepted")
 
 
@@ -104,9 +103,9 @@ def feed_load_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 def product_catalog(spark: SparkSession, root: str) -> DataFrame:
     lake_root = lake_for(spark, root)
-    staged = staged_tables(spark, lake_root)
-    manifest = staged["manifest"].filter(F.col("status") == "loaded")
-    wide = staged["prices"].join(manifest.select("dump", "dataset"), ["dump", "dataset"], "left_semi")
+    tables = staged_tables(spark, lake_root)
+    manifest = tables["manifest"].filter(F.col("status") == "loaded")
+    wide = tables["prices"].join(manifest.select("dump", "dataset"), ["dump", "dataset"], "left_semi")
     return I.product_catalog(wide, manifest.select("dump", "dataset", "dataset_date")).select(
         *S.PRODUCT_COLUMNS)
 
@@ -182,15 +181,15 @@ def _lake(spark, root):
             lake_table(spark, lr, S.BANNERS), lr)
 
 
-def store_prices_newest(spark: SparkSession, root: str) -> DataFrame:
-    """Prices of the newest snapshot date (found from the lake's date folders)."""
+def store_prices_newest(spark: SparkSession, root: str, ids: list[int] | None = None) -> DataFrame:
+    """Prices of the newest snapshot date (found from the lake's date folders), of all products or of ``ids``."""
     prices, stores, banners, lr = _lake(spark, root)
     date = max(loaded_dates(spark, lr), default=None)
-    return P.product_store_prices(prices, stores, banners, date=date)
+    return P.product_store_prices(prices, stores, banners, date=date, ids=ids)
 
 
-def product_store_prices(spark: SparkSession, root: str) -> DataFrame:
-    return store_prices_newest(spark, root).select(
+def product_store_prices(spark: SparkSession, root: str, ids: list[int] | None = None) -> DataFrame:
+    return store_prices_newest(spark, root, ids).select(
         "id_producto", "id_comercio", "id_bandera", "id_sucursal", "productos_precio_lista",
         "sucursales_nombre", "sucursales_provincia", "sucursales_latitud", "sucursales_longitud",
         "comercio_bandera_nombre", "comercio_cuit", "snapshot_date")

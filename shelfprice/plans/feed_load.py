@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from .. import lake
 from .. import schemas as S
 from ..functions import fields as FX
+from ..functions.joins import bounded_broadcast
 from ..operators import ingest as I
 from ..session import checkpoint_root, scratch_dir
 
@@ -49,7 +50,7 @@ def stage_typed(spark: SparkSession, lines: DataFrame, rules: DataFrame, stage:
     out = {"datasets": _stage(spark, datasets, os.path.join(stage, "datasets")),
            "exclusion": _stage(spark, exclusion, os.path.join(stage, "exclusion"))}
     kept = out["exclusion"].filter(~F.col("skipped")).select(*DATASET)
-    kept_lines = lines.join(kept, DATASET, "left_semi")
+    kept_lines = lines.join(bounded_broadcast(kept), DATASET, "left_semi")
     repaired = I.feed_repair(kept_lines, cuits, rules).drop("repaired")
     deduped = _stage(spark, I.feed_dedup_first(repaired, cuits, rules), os.path.join(stage, "lines"))
     out["prices"] = _stage(spark, I.prices_scan(deduped), os.path.join(stage, "prices"))

@@ -42,8 +42,10 @@ def latest_price_by_retailer(spark: SparkSession, root: str) -> DataFrame:
     return O.latest_price_by_retailer(_t(spark, root, "observations"), _t(spark, root, "retailer_hosts"))
 
 
-def product_history(spark: SparkSession, root: str) -> DataFrame:
-    return O.product_history(_t(spark, root, "observations"))
+def product_history(spark: SparkSession, root: str, eans: list[str] | None = None) -> DataFrame:
+    """The numbered history of the given EANs, or of every EAN."""
+    obs = _t(spark, root, "observations")
+    return O.product_history(obs if eans is None else obs.filter(F.col("ean").isin(list(eans))))
 
 
 def product_display_meta(spark: SparkSession, root: str) -> DataFrame:
@@ -248,8 +250,16 @@ def archive_size_audit(spark: SparkSession, root: str) -> DataFrame:
 DOC_KEY = ["id_comercio", "id_producto"]
 
 
+_CATALOGS: dict[tuple[str, str], str] = {}
+
+
 def _catalog(spark, root):
-    return feed_product_catalog(spark, root)
+    """The product catalog, gathered from the loaded prices once and stored next to the search index."""
+    key = (spark.sparkContext.applicationId, os.path.abspath(root))
+    if key not in _CATALOGS:
+        _CATALOGS[key] = lake.write_versioned(spark, feed_product_catalog(spark, root),
+                                              os.path.join(lake_for(spark, root), "search_index", "catalog"))
+    return spark.read.parquet(_CATALOGS[key])
 
 
 def search_index_build(spark: SparkSession, root: str) -> DataFrame:
@@ -327,8 +337,9 @@ def run_daily_cycle(spark: SparkSession, captures: DataFrame, hosts: DataFrame,
     """One web cycle over a set of stored captures, keeping its state under ``state``.
 
     Registers the URLs the captures' sitemaps and listings name into a new
-    registry version (starting from ``base_registry`` the first time),
-    extracts observations from the product pages (kept per batch), appends
+    registry version (starting from ``base_registry`` the first time), keeps the
+    SKU answers of every batch, extracts observations from the product pages
+    (kept per batch) with the newest answers so far, appends
     the accepted ones to the day-partitioned log under ``batch_id`` (so a
     repeated batch replaces itself) and brings the observation-name index up
     to date from its previous version with only this batch's rows (the first
@@ -340,12 +351,20 @@ def run_daily_cycle(spark: SparkSession, captures: DataFrame, hosts: DataFrame,
     found = W.sitemap_urls(captures).unionByName(W.listing_urls(captures)).distinct()
     merged = O.url_registry_upsert(registry if registry is not None else base_registry, found, as_of)
     reg_path = lake.write_versioned(spark, merged, reg_root)
-    extracted = W.observations_extract(captures, hosts)
+    answers_path = os.path.join(state, "sku_answers")
+    answers = W.sku_answers(captures)
+    (answers.withColumn("batch", F.lit(batch_id))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch").parquet(answers_path))
+    so_far = spark.read.schema(answers.schema).parquet(answers_path)
+    extracted = W.observations_extract(captures, hosts, W.newest_sku_answers(so_far))
     ex_path = os.path.join(state, "extracted")
     (extracted.withColumn("batch", F.lit(batch_id))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch").parquet(ex_path))
-    extracted = spark.read.parquet(ex_path).filter(F.col("batch") == batch_id)
+    # Named columns, since a first batch without product pages writes no file to infer them from.
+    extracted = (spark.read.schema(extracted.withColumn("batch", F.lit(batch_id)).schema).parquet(ex_path)
+                 .filter(F.col("batch") == batch_id))
     accepted = (extracted.filter(F.col("error").isNull())
                 .withColumn("id", F.xxhash64("url", "fetched_at"))
                 .drop("capture_id", "retailer", "error", "batch"))

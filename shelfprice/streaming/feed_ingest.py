@@ -3,10 +3,13 @@
 New feed-line files landing in a folder are picked up by a file stream. Each
 micro-batch first stores its lines in the lake's raw line table (one
 sub-partition per batch, so a replayed batch overwrites itself), then reloads
-every dump of the dates that the batch touched from all of their stored lines. A dump seen
-again with new datasets therefore replaces its snapshot date, and the
-streaming checkpoint makes a restart resume without skipping or repeating a
-dump.
+every dump of the dates that the batch touched from all of their stored lines.
+A dump seen again with new datasets therefore replaces its snapshot date.
+
+A feed file that lands again in a later batch replaces its earlier revision
+whole: its current lines start with the newest batch that holds its first line,
+so that line must not land in a later batch than the rest of the file. The
+streaming checkpoint makes a restart resume without skipping or repeating a dump.
 """
 
 from __future__ import annotations
@@ -19,7 +22,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.fields import first_date_in
+from ..functions.joins import bounded_broadcast
 from ..plans.feed_load import feed_load
+from ..session import staged
 
 FEED_LINES_SCHEMA = T.StructType([
     T.StructField("dump", T.StringType()),
@@ -31,6 +36,16 @@ FEED_LINES_SCHEMA = T.StructType([
 RAW_LINES = "_lines"
 
 
+def current_lines(raw: DataFrame) -> DataFrame:
+    """The newest revision of every feed file among stored lines that carry their ``batch``."""
+    file = ["dump", "dataset", "file"]
+    begun = staged(raw.filter(F.col("line_no") == 1).groupBy(*file).agg(F.max("batch").alias("begun")))
+    newest = F.max(F.struct("batch", "text")).alias("newest")
+    return (raw.join(bounded_broadcast(begun), file, "left")
+            .filter(F.col("begun").isNull() | (F.col("batch") >= F.col("begun")))
+            .groupBy(*file, "line_no").agg(newest).select(*file, "line_no", "newest.text"))
+
+
 def _load_batch(spark: SparkSession, rules: DataFrame, lake_root: str):
     raw_path = os.path.join(lake_root, RAW_LINES)
 
@@ -46,9 +61,7 @@ def _load_batch(spark: SparkSession, rules: DataFrame, lake_root: str):
         raw = spark.read.parquet(raw_path)
         date = first_date_in("dump")
         dates = [r["date"] for r in batch.select(date.alias("date")).distinct().collect() if r["date"]]
-        lines = (raw.filter(F.col("dump").isin(dumps) | F.coalesce(date.isin(dates), F.lit(False)))
-                 .select("dump", "dataset", "file", "line_no", "text")
-                 .dropDuplicates(["dump", "dataset", "file", "line_no"]))
+        lines = current_lines(raw.filter(F.col("dump").isin(dumps) | F.coalesce(date.isin(dates), F.lit(False))))
         feed_load(spark, lines, rules, lake_root,
                   stage=os.path.join(lake_root, "_stage", f"batch-{batch_id}"))
 
