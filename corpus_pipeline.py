@@ -36,7 +36,7 @@ def _matched(docs: DataFrame, chosen: DataFrame) -> DataFrame:
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each class of near copies: the one with the smallest id."""
     classes = near_duplicates(docs)
-    first = (classes.filter(F.col("doc_id").eqNullSafe(F.col("class_id"))).groupBy("class_id")
+    first = (classes.filter(F.col("doc_id").eqNullSafe(F.col("class_id"))).groupBy("root", "class_id")
              .agg(F.min("text_key").alias("chosen_key"))
              .select(F.col("class_id").alias("chosen_id"), "chosen_key"))
     return _matched(docs, first).dropDuplicates(["_id", "_key"]).select("doc.*")

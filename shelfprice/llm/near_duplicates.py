@@ -242,10 +242,11 @@ def text_classes(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
-    """The class of every row: ``doc_id``, ``text_key``, ``class_id`` and ``class_size``.
+    """The class of every row: ``doc_id``, ``text_key``, ``root``, ``class_id`` and ``class_size``.
 
     A class holds equal texts and what near copies connect; its id is its smallest
-    document id. A null text counts as empty, and empty texts are copies of each
+    document id. Only ``root``, the smallest text key of a class, tells classes apart
+    where document ids are null or repeated. A null text counts as empty, and empty texts are copies of each
     other; texts under five words are one run. Repeated rows each count. Texts are
     told apart by a 64-bit hash.
     """
@@ -256,4 +257,4 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, id_col: str
     rows = staged(keyed.drop("text").join(roots, "text_key", "left")
                   .withColumn("root", F.coalesce("root", "text_key")))
     classes = rows.groupBy("root").agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
-    return rows.join(classes, "root").select("doc_id", "text_key", "class_id", "class_size")
+    return rows.join(classes, "root").select("doc_id", "text_key", "root", "class_id", "class_size")

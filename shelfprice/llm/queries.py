@@ -71,7 +71,7 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
 
 def document_classes(spark: SparkSession, root: str) -> DataFrame:
     """Every document with the class of near copies it belongs to."""
-    return near_duplicates(read_table(spark, root, "documents")).drop("text_key")
+    return near_duplicates(read_table(spark, root, "documents")).drop("text_key", "root")
 
 
 def scored_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -5,7 +5,7 @@ import random
 import zlib
 from collections import Counter
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, keep_one_of_each_class, run
 from shelfprice.llm.lm_scoring import score_texts
 from shelfprice.llm.near_duplicates import near_duplicates, sharing_rare_runs
 
@@ -94,6 +94,14 @@ def test_scores(spark, data_dir):
     assert sum(r.bits_per_byte for r in unseen) / len(unseen) < 3.2
 
 
+def test_different_texts_under_null_and_repeated_ids_are_kept(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(40)) for name in "abcdef"]
+    rows = list(zip([None, None, None, 7, 7, 7], texts)) + [(None, texts[0]), (8, texts[3]), (7, texts[4])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [tuple(r) for r in keep_one_of_each_class(spark, docs, "").collect()]
+    assert sorted(got, key=lambda r: r[1]) == list(zip([None, None, None, 7, 7, 7], texts))
+
+
 def test_pipeline_stages(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/odd/documents.parquet")
     for _, stage in STAGES[:-1]:
