@@ -18,8 +18,10 @@ from ..functions.ranking import row_number_spread
 from ..session import ship_package, staged
 from .text_columns import n_words
 
-# The knapsack search runs over gaps of at most so many words.
+# The knapsack search runs over gaps of at least so many words, and over longer ones where lengths are few.
 SEARCHED_GAP = 1 << 16
+# Gap times number of lengths in such a longer search: one bit each.
+SEARCHED_BITS = 1 << 26
 
 
 def knapsack(budget: int, counts: dict[int, int]) -> dict[int, int]:
@@ -53,11 +55,19 @@ def fit_budget(budget: int, counts: dict[int, int]) -> dict[int, int]:
         return dict(counts)
     taken = {length: n * budget // total for length, n in counts.items()}
     gap = budget - sum(length * n for length, n in taken.items())
+    searched = max(SEARCHED_GAP, SEARCHED_BITS // len(counts))
     for length in sorted(counts, reverse=True):
-        more = min(counts[length] - taken[length], max(0, gap - SEARCHED_GAP // 2) // length)
+        more = min(counts[length] - taken[length], max(0, gap - searched // 2) // length)
         taken[length] += more
         gap -= more * length
-    for length, n in knapsack(min(gap, SEARCHED_GAP), {x: counts[x] - taken[x] for x in counts}).items():
+    left = {x: counts[x] - taken[x] for x in counts}
+    if gap > searched:
+        # Every document left is longer than half the gap, or it would have been taken: at most one fits.
+        longest = max((x for x in left if left[x] and x <= gap), default=None)
+        more = {longest: 1} if longest else {}
+    else:
+        more = knapsack(gap, left)
+    for length, n in more.items():
         taken[length] += n
     return taken
 

@@ -137,6 +137,13 @@ def test_mix_of_no_words(spark):
     assert [(r.taken, r.target) for r in rows.collect()] == [(0, 0.0)] * 2
 
 
+def test_book_length_documents_are_taken_where_they_fit():
+    assert fit_budget(120_000, {100_000: 1, 90_000: 1}) == {100_000: 1, 90_000: 0}
+    assert fit_budget(133_000, {100_000: 1, 60_000: 2}) == {100_000: 0, 60_000: 2}
+    # Longer than any gap that is searched word by word.
+    assert fit_budget(120_000_000, {100_000_000: 1, 90_000_000: 1}) == {100_000_000: 1, 90_000_000: 0}
+
+
 def test_budget_is_met_exactly_where_lengths_allow():
     assert fit_budget(10, {7: 1, 6: 1, 4: 1}) == {7: 0, 6: 1, 4: 1}
     for budget in (0, 1, 999, 5000, 12345):
