@@ -3,7 +3,8 @@
 The trees are fitted on a bounded sample and given to every task; every row is
 indexed. A query walks all trees through one priority queue, so the most promising
 branch of any tree is opened next. The rows of the leaves it reaches are ranked by
-their exact cosine.
+their exact cosine. A leaf's rows and queries are dealt into blocks of bounded size,
+and every block of rows meets every block of queries.
 """
 
 from __future__ import annotations
@@ -20,8 +21,11 @@ from ..session import ship_package, staged
 
 # Rows the trees are fitted on, at most.
 SAMPLE_ROWS = 20_000
-# Indexed rows (one per tree) that one task ranks at a time, about.
+# Indexed rows (one per tree) that one task ranks at a time, about, and queries it ranks them for.
 ROWS_PER_BUCKET = 200_000
+QUERIES_PER_BLOCK = 50_000
+# Cosines held at once.
+HELD_SCORES = 1 << 23
 
 
 @dataclass
@@ -76,11 +80,15 @@ def fit_forest(unit: np.ndarray, trees: int, leaf_rows: float, seed: int = 3) ->
         while todo:
             rows, parent = todo.pop()
             if len(rows) > leaf_rows:
-                a, b = unit[rng.choice(rows, 2, replace=False)]
-                normal = a - b
+                a = unit[rng.choice(rows)]
+                # Vectors of different lengths can have one direction, which gives no plane to split by.
+                others = rows[(unit[rows] != a).any(axis=1)]
+                normal = a - unit[rng.choice(others)] if len(others) else np.zeros_like(a)
                 normal = normal / (np.linalg.norm(normal) or 1)
                 along = unit[rows] @ normal
                 limit = np.median(along)
+                if limit == along.min() < along.max():
+                    limit = along[along > limit].min()
                 right = along >= limit
             if len(rows) <= leaf_rows or right.all():
                 leaf += 1
@@ -109,41 +117,81 @@ def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return flat.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1).astype(np.float64)
 
 
-def _place_task(batches, forest: Forest, buckets: int, probes: int | None):
-    """A row for every leaf that holds a vector, or that a query reaches."""
+def _leaf_task(batches, forest: Forest, probes: int | None):
+    """The leaves that hold each vector, or that each query reaches."""
     for batch in batches:
-        if not batch.num_rows:
-            continue
-        unit = unit_rows(_matrix(batch.column(1)))
-        if probes is None:
-            leaves = forest.leaves(unit)
-            owner, leaf = np.repeat(np.arange(len(unit)), leaves.shape[1]), leaves.ravel()
-        else:
-            found = [forest.probe(u, probes) for u in unit]
-            owner = np.repeat(np.arange(len(unit)), [len(f) for f in found])
-            leaf = np.concatenate(found)
-        rows = batch.take(pa.array(owner))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array((leaf % buckets).astype(np.int32)), pa.array(leaf.astype(np.int32)), *rows.columns],
-            ["bucket", "leaf", "ids", "vector"])
+        if batch.num_rows:
+            unit = unit_rows(_matrix(batch.column(1)))
+            found = forest.leaves(unit).tolist() if probes is None else [forest.probe(u, probes) for u in unit]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.list_(pa.int32()))],
+                                             ["ids", "vector", "leaves"])
+
+
+@dataclass
+class Blocks:
+    """How each leaf's rows and queries are dealt: a cell is one block of rows with one of queries."""
+
+    row_blocks: np.ndarray
+    query_blocks: np.ndarray
+    first_cell: np.ndarray
+    buckets: np.ndarray
+
+    @classmethod
+    def of(cls, n_rows: np.ndarray, n_queries: np.ndarray, least_buckets: int) -> Blocks:
+        """From the rows and queries by leaf; a bucket is a run of cells that one task ranks."""
+        row_blocks, query_blocks = -(-n_rows // ROWS_PER_BUCKET), -(-n_queries // QUERIES_PER_BLOCK)
+        cells = row_blocks * query_blocks
+        each = np.repeat(n_rows / np.maximum(row_blocks, 1), cells)
+        asked = np.repeat(n_queries / np.maximum(query_blocks, 1), cells)
+        # A cell's share of what a task may hold, by rows or queries.
+        share = np.maximum(each / max(1, min(ROWS_PER_BUCKET, each.sum() / least_buckets)), asked / QUERIES_PER_BLOCK)
+        return cls(row_blocks, query_blocks, np.cumsum(cells) - cells, (np.cumsum(share) - share).astype(np.int32))
+
+    def cells(self, leaf: np.ndarray, ids: np.ndarray, queries: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the given rows or queries goes to which cell: one block of its own kind, all of the other."""
+        own, other = (self.query_blocks, self.row_blocks) if queries else (self.row_blocks, self.query_blocks)
+        times = np.where(own[leaf] > 0, other[leaf], 0)
+        at = np.repeat(np.arange(len(leaf)), times)
+        across = np.arange(len(at)) - np.repeat(np.cumsum(times) - times, times)
+        mixed = (ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(33)
+        block = (mixed[at] % own[leaf[at]].astype(np.uint64)).astype(np.int64)
+        row, query = (across, block) if queries else (block, across)
+        return at, self.first_cell[leaf[at]] + row * self.query_blocks[leaf[at]] + query
+
+
+def _place_task(batches, blocks: Blocks, queries: bool):
+    """A copy of each row or query for every cell it belongs to."""
+    for batch in batches:
+        # A few rows at a time: each is copied for all its leaves.
+        for start in range(0, batch.num_rows, 1000):
+            part = batch.slice(start, 1000)
+            leaves = part.column(2)
+            owner = np.repeat(np.arange(len(part)), leaves.value_lengths().to_numpy())
+            ids = np.array([i[0] for i in part.column(0).to_pylist()], np.int64)
+            at, cell = blocks.cells(leaves.flatten().to_numpy(), ids[owner], queries)
+            rows = part.take(pa.array(owner[at]))
+            yield pa.RecordBatch.from_arrays([pa.array(blocks.buckets[cell], pa.int32()), pa.array(cell, pa.int64()),
+                                              rows.column(0), rows.column(1)], ["bucket", "cell", "ids", "vector"])
 
 
 def _rank_bucket(points: pa.Table, queries: pa.Table, k: int) -> pa.Table:
-    """Exact cosines within each leaf; every query keeps its nearest ``k`` ids there."""
+    """Exact cosines within each cell; every query keeps its nearest ``k`` ids there."""
     out: list[tuple[int, int, float]] = []
     if points.num_rows and queries.num_rows:
-        at, asked = np.array(points["leaf"]), np.array(queries["leaf"])
+        at, asked = np.array(points["cell"]), np.array(queries["cell"])
         order = np.argsort(at, kind="stable")
         vectors, wanted = _matrix(points["vector"]), _matrix(queries["vector"])
         lengths, wanted_lengths = np.sqrt(np.einsum("ij,ij->i", vectors, vectors)), \
             np.sqrt(np.einsum("ij,ij->i", wanted, wanted))
         ids, query_ids = points["ids"].to_pylist(), queries["ids"].to_pylist()
-        for leaf in np.unique(asked):
-            here = order[np.searchsorted(at[order], leaf):np.searchsorted(at[order], leaf, "right")]
+        for cell in np.unique(asked):
+            here = order[np.searchsorted(at[order], cell):np.searchsorted(at[order], cell, "right")]
             if not len(here):
                 continue
-            who = np.flatnonzero(asked == leaf)
-            rough = (wanted[who] @ vectors[here].T) / (wanted_lengths[who][:, None] * lengths[here])
+            who, there = np.flatnonzero(asked == cell), vectors[here]
+            some = max(1, HELD_SCORES // len(here))
+            rough = (scores for i in range(0, len(who), some) for scores in
+                     (wanted[who[i:i + some]] @ there.T) / (wanted_lengths[who[i:i + some]][:, None] * lengths[here]))
             for q, scores in zip(who, rough):
                 # One more than k: the query's own row takes no part.
                 least = np.partition(scores, -(k + 1))[-(k + 1)] - 1e-9 if len(here) > k + 1 else -2
@@ -181,17 +229,24 @@ def nearest_neighbours(rows: DataFrame, is_query: Column, k: int = 5, trees: int
                    .select(F.col(id_col).cast("long").alias("id"), vector.alias("vector"), is_query.alias("asks"))
                    .dropDuplicates(["id", "vector"]))
     first = Window.partitionBy("vector").orderBy("id")
-    points = (clean.withColumn("nth", F.row_number().over(first)).filter(F.col("nth") <= k + 1)
+    points = staged(clean.withColumn("nth", F.row_number().over(first)).filter(F.col("nth") <= k + 1)
               .groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids")).select("ids", "vector"))
     asking = clean.filter("asks").select(F.array("id").alias("ids"), "vector")
-    n = clean.count()
-    sample = clean.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).select("vector").toArrow()
-    unit = unit_rows(_matrix(sample["vector"])) if n else np.empty((0, 0), np.float32)
+    sample = points.orderBy(F.xxhash64("vector"), "ids").limit(SAMPLE_ROWS).select("vector").toArrow()
+    unit = unit_rows(_matrix(sample["vector"])) if len(sample) else np.empty((0, 0), np.float32)
     forest = fit_forest(unit, trees, max(32.0, 1.2 * len(unit) / leaves))
-    buckets = max(2 * spark.sparkContext.defaultParallelism, n * trees // ROWS_PER_BUCKET)
-    placed = "bucket int, leaf int, ids array<long>, vector array<double>"
-    indexed = points.mapInArrow(lambda b: _place_task(b, forest, buckets, None), placed)
-    reached = asking.mapInArrow(lambda b: _place_task(b, forest, buckets, probes), placed)
+    found_in = "ids array<long>, vector array<double>, leaves array<int>"
+    held = points.mapInArrow(lambda b: _leaf_task(b, forest, None), found_in)
+    asked = staged(asking.mapInArrow(lambda b: _leaf_task(b, forest, probes), found_in))
+    sizes = []
+    for side in (held, asked):
+        counted = side.select(F.explode("leaves").alias("leaf")).groupBy("leaf").count().toArrow()
+        sizes.append(np.bincount(counted["leaf"].to_numpy(), counted["count"].to_numpy(),
+                                 len(forest.limits) + trees).astype(np.int64))
+    blocks = Blocks.of(*sizes, 2 * spark.sparkContext.defaultParallelism)
+    placed = "bucket int, cell long, ids array<long>, vector array<double>"
+    indexed = held.mapInArrow(lambda b: _place_task(b, blocks, False), placed)
+    reached = asked.mapInArrow(lambda b: _place_task(b, blocks, True), placed)
     found = (indexed.groupBy("bucket").cogroup(reached.groupBy("bucket"))
              .applyInArrow(lambda p, q: _rank_bucket(p, q, k), "query_id long, vec_id long, score double"))
     best = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")

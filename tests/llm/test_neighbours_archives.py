@@ -9,7 +9,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfprice.llm.neighbours import nearest_neighbours
+from shelfprice.llm import neighbours
+from shelfprice.llm.neighbours import Blocks, fit_forest, nearest_neighbours, unit_rows
 from shelfprice.llm.warc import parse_record, read_archives, resolve_revisits, write_archives
 
 
@@ -57,6 +58,35 @@ def test_odd_vectors_ties_and_copies(spark):
     assert nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_copies_do_not_keep_a_tree_from_splitting():
+    rng = np.random.default_rng(1)
+    vectors = rng.normal(size=(3000, 8))
+    vectors[:1800] = vectors[0] * rng.integers(1, 9, (1800, 1))
+    unit = unit_rows(vectors)
+    leaves = fit_forest(unit, 12, 60).leaves(unit[1800:])
+    assert max(np.bincount(tree).max() for tree in leaves.T) < 150
+
+
+def test_blocks_bound_what_a_task_holds_and_lose_no_pair(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "ROWS_PER_BUCKET", 40)
+    monkeypatch.setattr(neighbours, "QUERIES_PER_BLOCK", 7)
+    n_rows, n_queries = np.array([1000, 0, 30, 5]), np.array([50, 9, 3, 0])
+    blocks = Blocks.of(n_rows, n_queries, 2)
+    cells = []
+    for n, queries in ((n_rows, False), (n_queries, True)):
+        leaf = np.repeat(np.arange(4), n)
+        at, cell = blocks.cells(leaf, np.arange(len(leaf)), queries)
+        cells.append([set(cell[at == i].tolist()) for i in range(len(leaf))])
+        assert np.bincount(blocks.buckets[cell]).max() <= (25 if queries else 120)
+    assert all(len(r & q) == 1 for r in cells[0][:1000] for q in cells[1][:50])
+    vectors = np.random.default_rng(2).normal(size=(400, 6)).tolist()
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    got = nearest_neighbours(table, F.col("vec_id") % 50 == 0, probes=10_000).collect()
+    want = full_search(dict(enumerate(vectors)), 5)
+    assert {(r.query_id, r["rank"]): r.vec_id for r in got} == {
+        (q, k): i for q, near in want.items() for k, (i, _) in enumerate(near, 1)}
+
+
 @pytest.fixture(scope="module")
 def pages(spark):
     """Pages made up for the test: empty, equal, repeated and longer than a segment."""
