@@ -5,8 +5,11 @@ import random
 import zlib
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from corpus_pipeline import STAGES, keep_one_of_each_class, run
-from shelfprice.llm.lm_scoring import score_texts
+from shelfprice.llm import lm_scoring
+from shelfprice.llm.lm_scoring import phrase_keys, score_texts
 from shelfprice.llm.near_duplicates import near_duplicates, sharing_rare_runs
 
 
@@ -94,6 +97,33 @@ def test_scores(spark, data_dir):
     assert sum(r.bits_per_byte for r in unseen) / len(unseen) < 3.2
 
 
+def test_word_order_counts(spark):
+    """Made-up texts: a passage that recurs in training, held out once as it is and once shuffled."""
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abcdefghij", k=5)) for _ in range(60)]
+    other = lambda: " ".join(rng.choices(words, k=60))
+    rows = [(i, f"{other()} {' '.join(words)}", False) for i in range(20)]
+    rows += [(100, " ".join(words), True), (101, " ".join(rng.sample(words, 60)), True)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, out boolean").repartition(3)
+    score = {r.doc_id: r.score for r in score_texts(docs, F.col("out")).collect()}
+    assert len(score) == 22 and score[100] > score[101] / 2
+
+
+def test_phrases_are_told_apart_and_counted_over_all_groups(spark, monkeypatch):
+    texts = [[b"a", b"b", b"a", b"b"], [b"b", b"a"], [b"a", b"b"]]
+    keys = phrase_keys(texts)
+    assert keys[1][3] == keys[1][5] == keys[1][13] != keys[1][9] and keys[2][3] == keys[2][13] != keys[2][5]
+    assert set(keys.ravel()) == set(phrase_keys(texts[::-1]).ravel())
+    rng = random.Random(5)
+    docs = spark.createDataFrame([(i, " ".join(rng.choices("abcdefgh", k=30))) for i in range(200)],
+                                 "doc_id long, text string").coalesce(1)
+    scores = lambda: {r.doc_id: r.score for r in score_texts(docs).collect()}
+    whole = scores()
+    monkeypatch.setattr(lm_scoring, "GROUP_BYTES", 1000)
+    parts = scores()
+    assert whole.keys() == parts.keys() and all(abs(whole[i] - parts[i]) < 1e-6 for i in whole)
+
+
 def test_different_texts_under_null_and_repeated_ids_are_kept(spark):
     texts = [" ".join(f"{name}{i}" for i in range(40)) for name in "abcdef"]
     rows = list(zip([None, None, None, 7, 7, 7], texts)) + [(None, texts[0]), (8, texts[3]), (7, texts[4])]
