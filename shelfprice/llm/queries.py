@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
+from .centroid_clusters import cluster_vectors
+from .fill_in_middle import fill_in_middle, restored
 from .lm_scoring import score_texts
 from .mixing import mix_sources
 from .near_duplicates import near_duplicates
@@ -13,6 +15,7 @@ from .neighbours import nearest_neighbours
 from .packing import pack_documents, piece_table_of
 from .quality_rules import quality_rules
 from .sharding import shard_documents
+from .shared_passages import remove_shared_passages
 from .token_counts import token_counts
 from .token_files import read_token_files, write_token_files
 from .token_ids import default_vocabulary
@@ -77,3 +80,23 @@ def document_classes(spark: SparkSession, root: str) -> DataFrame:
 def scored_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's probability under a language model of the training part."""
     return score_texts(read_table(spark, root, "documents"))
+
+
+def documents_without_shared_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document an earlier one has, and the rest as a digest."""
+    return (remove_shared_passages(read_table(spark, root, "documents"))
+            .select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")))
+
+
+def clustered_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of every vector, with the digest of its centroid."""
+    return (cluster_vectors(read_table(spark, root, "embeddings"))
+            .withColumn("centroid_sha256", F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256))
+            .drop("centroid"))
+
+
+def rearranged_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How every document is rearranged, with digests of its new text and of the text restored from it."""
+    return (fill_in_middle(read_table(spark, root, "documents"))
+            .select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                    F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256")))
