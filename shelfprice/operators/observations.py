@@ -68,6 +68,19 @@ def latest_price_by_retailer(obs: DataFrame, hosts: DataFrame) -> DataFrame:
             .select("ean", "retailer", "_l.id", "_l.fetched_at", "_l.precio_centavos", "_l.in_stock"))
 
 
+def ean_page(obs: DataFrame, hosts: DataFrame, eans: list[str]) -> DataFrame:
+    """Name, image, latest offer and price history of the given EANs at each retailer that sells them."""
+    chosen = obs.filter(F.col("ean").isin(list(eans)))
+    newest = F.max_by(F.struct("url", "fetched_at", "precio_centavos", "in_stock"), F.struct("fetched_at", "id"))
+    offers = (with_retailer(chosen, hosts).groupBy("ean", "retailer")
+              .agg(newest.alias("_l"), F.count(F.lit(1)).alias("n_observations")))
+    sites = bounded_broadcast(hosts.select("retailer", F.lower("host").alias("host")))
+    series = retailer_price_series(chosen).join(sites, "host").drop("host")
+    shown = product_display_meta(chosen).select("ean", "name", "image_url")
+    return (offers.join(shown, "ean", "left").join(series, ["ean", "retailer"], "left")
+            .select("ean", "retailer", "name", "image_url", "_l.*", "n_observations", "points"))
+
+
 def product_history(obs: DataFrame) -> DataFrame:
     """All observations of each EAN, oldest first, numbered from 1.
 

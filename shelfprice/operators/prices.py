@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas as S
 from ..functions.joins import bounded_broadcast
+from ..session import staged
 
 STORE_JOIN = ["snapshot_date", "id_comercio", "id_bandera", "id_sucursal"]
 BANNER_JOIN = ["snapshot_date", "id_comercio", "id_bandera"]
@@ -209,6 +210,18 @@ def price_range_position(store_prices: DataFrame) -> DataFrame:
         .otherwise((p - F.col("lo")).cast("double") / span).alias("position"))
 
 
+def product_page(store_prices: DataFrame, catalog: DataFrame, rules: DataFrame) -> DataFrame:
+    """Store prices of a few products with description, labels, place and position in the price range."""
+    rows = staged(store_prices)
+    labels = store_price_labels(rows, rules).select(*SERIES_KEY, "banner_label", "address")
+    return (rows.select(*SERIES_KEY, "productos_precio_lista", "sucursales_latitud", "sucursales_longitud")
+            .join(labels, SERIES_KEY).join(price_range_position(rows), SERIES_KEY)
+            .join(catalog.select("id_comercio", "id_producto", "productos_descripcion"), ["id_comercio", "id_producto"], "left")
+            .select("id_producto", "id_comercio", "id_bandera", "id_sucursal", "productos_descripcion",
+                    "productos_precio_lista", "banner_label", "address", "sucursales_latitud", "sucursales_longitud",
+                    "n", "lo", "hi", "position"))
+
+
 def price_stale_fallback(store_prices: DataFrame, as_of, days: int = 5) -> DataFrame:
     """Recent prices of a product when it has any, else all of them flagged old."""
     as_of_d = F.lit(as_of).cast("date")

@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas as S
+from ..operators import comparisons as CP
 from ..operators import ingest as I
+from ..operators import matching as M
 from ..operators import prices as P
 from ..operators import validate as V
 from ..session import scratch_dir, staged
@@ -168,9 +170,28 @@ def check_province(spark: SparkSession, root: str) -> DataFrame:
     return V.check_province(_lines(spark, root)).select("dataset", "line_no", "province")
 
 
-def feed_validation_report(spark: SparkSession, root: str) -> DataFrame:
-    return V.validation_report(_lines(spark, root), read_table(spark, root, "feed_files")).select(
-        "dataset", "rule", "n_violations", "ok", "sample")
+def feed_validation_report(spark: SparkSession, root: str, by_dump: bool = False) -> DataFrame:
+    report = V.validation_report(_lines(spark, root), read_table(spark, root, "feed_files"))
+    return report.select(*["dump"] * by_dump, "dataset", "rule", "n_violations", "ok", "sample")
+
+
+NO_LIST_PRICE = V.LineRule("no_list_price", S.PRODUCT_FILE, lambda f: V.is_blank(f, 10))
+NO_COORDINATES = V.LineRule("no_coordinates", S.STORE_FILE, lambda f: V.is_blank(f, 8) | V.is_blank(f, 9))
+
+
+def _out_of_order(fields):
+    raise NotImplementedError("this rule can't judge any line")
+
+
+# Shows in every report what a rule that fails looks like.
+FAULTY = V.LineRule("faulty", S.PRODUCT_FILE, _out_of_order)
+
+
+def feed_validation_custom(spark: SparkSession, root: str,
+                           rules: tuple[V.LineRule, ...] = (NO_LIST_PRICE, NO_COORDINATES, FAULTY)) -> DataFrame:
+    """The validation report with further rules: missing prices and places, and one that fails."""
+    return V.validation_with_rules(feed_validation_report(spark, root, by_dump=True), _lines(spark, root), list(rules)).select(
+        "dataset", "rule", "n_violations", "ok", "error")
 
 
 # ------------------------------------------------------------ lake queries
@@ -271,3 +292,44 @@ def merchant_daily_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return P.approx_price_quantiles(store_prices_newest(spark, root))
+
+
+# The products that the product page shows when none are asked for.
+SHOWN_PRODUCTS = (2099000000071, 2099000000033, 1)
+
+
+def product_page(spark: SparkSession, root: str, ids: tuple[int, ...] = SHOWN_PRODUCTS) -> DataFrame:
+    """Current prices of chosen products in every store, with labels, place and price range."""
+    catalog = product_catalog(spark, root).filter(F.col("id_producto").isin(list(ids)))
+    return P.product_page(store_prices_newest(spark, root, list(ids)), catalog, _rules(spark, root))
+
+
+def price_index(spark: SparkSession, root: str) -> DataFrame:
+    prices, stores, _, lr = _lake(spark, root)
+    return CP.price_index(prices, stores, loaded_dates(spark, lr))
+
+
+def promo_vs_history(spark: SparkSession, root: str) -> DataFrame:
+    lr = lake_for(spark, root)
+    return CP.promo_vs_history(lake_table(spark, lr, "prices_wide"), max(loaded_dates(spark, lr), default=None))
+
+
+def store_versions(spark: SparkSession, root: str) -> DataFrame:
+    return CP.store_versions(lake_table(spark, lake_for(spark, root), S.STORES))
+
+
+def cheapest_basket(spark: SparkSession, root: str) -> DataFrame:
+    """Where the 40 most widely sold products cost least today."""
+    prices, _, _, _ = _lake(spark, root)
+    return CP.cheapest_basket(store_prices_newest(spark, root), P.basket_by_merchant_count(prices, 40)).select(
+        *S.STORE_KEY, "sucursales_provincia", "n_items", "cost", "rank")
+
+
+def nearby_store_prices(spark: SparkSession, root: str) -> DataFrame:
+    prices, stores, _, lr = _lake(spark, root)
+    newest = F.col("snapshot_date") == F.lit(max(loaded_dates(spark, lr), default=None))
+    return CP.nearby_store_prices(prices.filter(newest), stores.filter(newest))
+
+
+def internal_product_match(spark: SparkSession, root: str) -> DataFrame:
+    return M.internal_product_match(product_catalog(spark, root), _lake(spark, root)[0])

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from .. import lake
 from ..operators import bestsellers as B
 from ..operators import catalog as C
+from ..operators import matching as M
 from ..operators import observations as O
 from ..operators import pages as W
 from ..operators import prices as P
@@ -56,6 +57,18 @@ def retailer_price_series(spark: SparkSession, root: str) -> DataFrame:
     return O.retailer_price_series(_t(spark, root, "observations"))
 
 
+# The barcodes that the price page shows when none are asked for.
+SHOWN_EANS = ("2099000000071", "02099000000071", "2099000000002", "0")
+
+
+def ean_page(spark: SparkSession, root: str, eans: tuple[str, ...] = SHOWN_EANS) -> DataFrame:
+    return O.ean_page(_t(spark, root, "observations"), _t(spark, root, "retailer_hosts"), list(eans))
+
+
+def ean_repair(spark: SparkSession, root: str) -> DataFrame:
+    return M.ean_repair(_t(spark, root, "observations"))
+
+
 def latest_metadata(spark: SparkSession, root: str) -> DataFrame:
     return O.latest_metadata(_t(spark, root, "observations"))
 

@@ -73,9 +73,7 @@ def _typed(text: str, kinds: str, widths: tuple[int, ...]):
     return out
 
 
-def brute_force_manifest(root: str) -> pd.DataFrame:
-    lines = pd.read_parquet(os.path.join(root, "feed_lines.parquet")).drop_duplicates()
-    rules = pd.read_parquet(os.path.join(root, "merchant_rules.parquet"))
+def brute_force_manifest(lines: pd.DataFrame, rules: pd.DataFrame) -> pd.DataFrame:
     lines = lines[~lines.text.map(_ignored)]
     block = rules[rules.rule == "block"].groupby("cuit").reason.min().to_dict()
     repairs = {c: list(g.sort_values("seq")[["find", "replacement"]].itertuples(index=False))
@@ -149,7 +147,9 @@ def brute_force_manifest(root: str) -> pd.DataFrame:
 def test_load_equals_brute_force(spark, data_dir, folder):
     root = os.path.join(data_dir, folder)
     cols = ["dataset", "status", "reason", "n_prices", "n_stores", "n_banners"]
+    lines = pd.read_parquet(os.path.join(root, "feed_lines.parquet")).drop_duplicates()
+    rules = pd.read_parquet(os.path.join(root, "merchant_rules.parquet"))
     got = sorted(tuple(r) for r in feed_load_snapshots(spark, root).select(*cols).collect())
     want = sorted(tuple(None if pd.isna(x) else (int(x) if isinstance(x, (int, float)) else x)
-                        for x in r) for r in brute_force_manifest(root).itertuples(index=False))
+                        for x in r) for r in brute_force_manifest(lines, rules).itertuples(index=False))
     assert got == want

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from shelfprice.operators import catalog, ingest, observations, search, validate
+from shelfprice.operators import catalog, ingest, matching, observations, search, validate
 from shelfprice.plans import feed, web
 
 from conftest import duck, rows
@@ -41,6 +41,7 @@ CASES = [
      ["observations", "retailer_hosts"]),
     (web.product_display_meta, observations.NEWEST_NAMED_WITH_IMAGE_SQL, ["observations"]),
     (web.latest_metadata, observations.NEWEST_ROWS_THEN_NAMED_SQL, ["observations"]),
+    (web.ean_repair, matching.REPAIRED_BARCODES_PER_PAGE_SQL, ["observations"]),
     (web.product_history, observations.HISTORY_IN_ORDER_SQL, ["observations"]),
 ]
 
