@@ -6,9 +6,8 @@ sub-partition per batch, so a replayed batch overwrites itself), then reloads
 every dump of the dates that the batch touched from all of their stored lines.
 A dump seen again with new datasets therefore replaces its snapshot date.
 
-A feed file that lands again in a later batch replaces its earlier revision
-whole: its current lines start with the newest batch that holds its first line,
-so that line must not land in a later batch than the rest of the file. The
+The lines of a feed file may land in any order and in several landed files. A landed file
+whose lines a newer one contradicts is an earlier revision and gives way as a whole. The
 streaming checkpoint makes a restart resume without skipping or repeating a dump.
 """
 
@@ -37,13 +36,21 @@ RAW_LINES = "_lines"
 
 
 def current_lines(raw: DataFrame) -> DataFrame:
-    """The newest revision of every feed file among stored lines that carry their ``batch``."""
+    """The newest revision of every feed file among stored lines that carry their ``batch`` and ``landed`` file.
+
+    Landed files with other text for the same line than a newer one are left out. Only feed files
+    whose lines landed in several parts are compared line by line; the others pass as they are.
+    """
     file = ["dump", "dataset", "file"]
-    begun = staged(raw.filter(F.col("line_no") == 1).groupBy(*file).agg(F.max("batch").alias("begun")))
-    newest = F.max(F.struct("batch", "text")).alias("newest")
-    return (raw.join(bounded_broadcast(begun), file, "left")
-            .filter(F.col("begun").isNull() | (F.col("batch") >= F.col("begun")))
-            .groupBy(*file, "line_no").agg(newest).select(*file, "line_no", "newest.text"))
+    lines = raw.withColumn("part", F.struct("batch", "landed"))
+    parted = bounded_broadcast(staged(lines.groupBy(*file).agg(F.min("part").alias("_a"), F.max("part").alias("_b"))
+                                      .filter("_a != _b").select(*file)))
+    several = lines.join(parted, file, "left_semi")
+    newest = several.groupBy(*file, "line_no").agg(F.max(F.struct("part", "text")).alias("newest"))
+    replaced = staged(several.join(newest, [*file, "line_no"]).filter("part != newest.part AND text != newest.text")
+                      .select(*file, "part").distinct())
+    kept = several.join(bounded_broadcast(replaced), [*file, "part"], "left_anti").dropDuplicates([*file, "line_no"])
+    return lines.join(parted, file, "left_anti").unionByName(kept).select(*file, "line_no", "text")
 
 
 def _load_batch(spark: SparkSession, rules: DataFrame, lake_root: str):
@@ -75,7 +82,9 @@ def stream_feed_ingest(spark: SparkSession, landing: str, rules: DataFrame, lake
     reader = spark.readStream.schema(FEED_LINES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(landing)
+    # Later landed files sort after earlier ones.
+    landed = F.concat_ws(" ", F.date_format("_metadata.file_modification_time", "yyyyMMddHHmmssSSS"), "_metadata.file_path")
+    stream = reader.parquet(landing).select("*", landed.alias("landed"))
     writer = (stream.writeStream.foreachBatch(_load_batch(spark, rules, lake_root))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

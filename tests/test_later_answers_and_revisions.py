@@ -6,6 +6,8 @@ The pages, answers and feed lines here are made up for the tests.
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from shelfprice.operators import observations as O
 from shelfprice.operators import pages
 from shelfprice.plans import feed, web
@@ -44,7 +46,8 @@ def test_a_new_revision_replaces_the_whole_file(spark):
            ("d", "s", "f", 3, "new 3", 2)]
     other = [("d", "s", "g", 1, "kept", 0), ("d", "s", "headless", 2, "kept", 0)]
     raw = spark.createDataFrame(old + new + other,
-                                "dump string, dataset string, file string, line_no long, text string, batch int")
+                                "dump string, dataset string, file string, line_no long, text string, batch int"
+                                ).withColumn("landed", F.lit("one"))
     assert rows(current_lines(raw), ["file", "line_no", "text"]) == [
         ("f", 1, "new 1"), ("f", 2, "new 2"), ("f", 3, "new 3"), ("g", 1, "kept"), ("headless", 2, "kept")]
 
