@@ -9,60 +9,50 @@ their words agree in place.
 
 from __future__ import annotations
 
+import math
 import os
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import scratch_dir, ship_package, staged
+from .word_hashes import ODD, chunks, mixed, word_hashes
 
 RUN_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 40
 MINIMA = 4
-# Hash values held at once for a very long text.
+# Hash values held at once for a very long text, and text keys remembered by a task.
 HELD_VALUES = 1 << 22
+MOST_SEEN = 1 << 18
+# Runs in more texts than this come last when texts are told apart. Only the order depends on
+# them, so the most widespread of them are enough: at most 16 MB.
+WIDESPREAD = 10
+MOST_WIDESPREAD = 1 << 20
 
 # Words are written as single characters from a range without surrogates.
 FIRST_CHAR, CHARS = 0x3400, 0xD800 - 0x3400
 
 SKETCH = "text_key long, n_words int, coded string, bands array<long>"
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_MULTIPLIER = np.uint64(ODD)
 _SEEDS = np.random.default_rng(11).integers(1, 1 << 63, BANDS, dtype=np.uint64)
 
 
-class _WordHashes(dict):
-    def __missing__(self, word: str) -> int:
-        value = xxhash.xxh64_intdigest(word)
-        if len(self) < 1 << 20:
-            self[word] = value
-        return value
-
-
-_HASHES = _WordHashes()
-
-
-def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(32))) * _MULTIPLIER
-    return x ^ (x >> np.uint64(29))
-
-
 def labelled_runs(hashes: np.ndarray) -> np.ndarray:
     """Hashes of all runs of five words, each mixed with its number of earlier occurrences."""
     n = max(1, len(hashes) - RUN_WORDS + 1)
     runs = np.zeros(n, np.uint64)
     for k in range(min(RUN_WORDS, len(hashes))):
-        runs = _mixed(runs + hashes[k:k + n])
+        runs = mixed(runs + hashes[k:k + n])
     order = np.argsort(runs, kind="stable")
     new = np.concatenate([[True], runs[order][1:] != runs[order][:-1]])
     if not new.all():
         at = np.arange(n)
         earlier = np.empty(n, np.uint64)
         earlier[order] = at - np.maximum.accumulate(np.where(new, at, 0))
-        runs = _mixed(runs + earlier * _MULTIPLIER)
+        runs = mixed(runs + earlier * _MULTIPLIER)
     return runs
 
 
@@ -72,34 +62,39 @@ def band_keys(runs: np.ndarray) -> list[int]:
     some = max(1, HELD_VALUES // len(runs))
     for first in range(0, BANDS, some):
         seeds = _SEEDS[first:first + some, None]
-        values = _mixed(runs[None, :] ^ seeds)
+        values = mixed(runs[None, :] ^ seeds)
         if len(runs) > MINIMA:
             places = np.sort(np.argpartition(values, MINIMA - 1, axis=1)[:, :MINIMA], axis=1)
         else:
             places = np.tile(np.arange(len(runs)), (len(seeds), 1))
         key = seeds[:, 0]
         for k in range(places.shape[1]):
-            key = _mixed(key + runs[places[:, k]])
+            key = mixed(key + runs[places[:, k]])
         keys[first:first + some] = key
     return keys.view(np.int64).tolist()
 
 
 def _sketch_task(batches):
-    """A sketch of each text with a word; copies within a task are sketched once."""
+    """A sketch of each text with a word; most copies within a task are sketched once."""
     seen: set[int] = set()
+    kinds = (pa.int64(), pa.int32(), pa.string(), pa.list_(pa.int64()))
     for batch in batches:
-        rows = []
-        for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            words = text.split() if key not in seen else ()
-            seen.add(key)
-            if words:
-                hashes = np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words))
-                coded = (hashes % np.uint64(CHARS) + np.uint64(FIRST_CHAR)).astype("<u2").tobytes().decode("utf-16-le")
-                rows.append((key, len(words), coded, band_keys(labelled_runs(hashes))))
-        columns = list(zip(*rows)) or [[], [], [], []]
-        kinds = (pa.int64(), pa.int32(), pa.string(), pa.list_(pa.int64()))
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                         ["text_key", "n_words", "coded", "bands"])
+        new = {}
+        for row, key in enumerate(batch.column(0).to_pylist()):
+            if key not in seen:
+                new.setdefault(key, row)
+        if len(seen) > MOST_SEEN:
+            seen.clear()
+        seen.update(new)
+        texts = batch.column(1).take(pa.array(list(new.values()), pa.int64())).cast(pa.binary()).to_pylist()
+        keys = list(new)
+        for some in chunks(texts):
+            _, _, hashes, bounds = word_hashes(texts[some])
+            coded = (hashes % np.uint64(CHARS) + np.uint64(FIRST_CHAR)).astype("<u2")
+            rows = [(key, b - a, coded[a:b].tobytes().decode("utf-16-le"), band_keys(labelled_runs(hashes[a:b])))
+                    for key, a, b in zip(keys[some], bounds.tolist(), bounds[1:].tolist()) if b > a]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(list(zip(*rows)) or [[]] * 4, kinds)],
+                                             ["text_key", "n_words", "coded", "bands"])
 
 
 def _aligned(a: Column, b: Column, longest: Column, similarity: float) -> Column:
@@ -147,12 +142,35 @@ def components(links: DataFrame) -> DataFrame:
         before = now
 
 
+def _runs(coded: str) -> np.ndarray:
+    return labelled_runs(np.frombuffer(coded.encode("utf-16-le"), "<u2").astype(np.uint64)).view(np.int64)
+
+
 def _run_task(batches):
     """The labelled runs of coded texts."""
     for batch in batches:
-        runs = [labelled_runs(np.frombuffer(coded.encode("utf-16-le"), "<u2").astype(np.uint64)).view(np.int64)
-                for coded in batch.column(1).to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(runs, pa.list_(pa.int64()))], ["text_key", "runs"])
+        runs = pa.array([_runs(coded) for coded in batch.column(1).to_pylist()], pa.list_(pa.int64()))
+        yield pa.RecordBatch.from_arrays([runs.flatten()], ["run"])
+
+
+def _first_runs_task(batches, widespread: np.ndarray, counts: np.ndarray, similarity: float):
+    """The first runs of each text in an order that puts widespread ones last, and how many runs are left from each on."""
+    for batch in batches:
+        firsts, sizes = [np.zeros(0, np.int64)], []
+        for coded in batch.column(1).to_pylist():
+            runs = _runs(coded)
+            place = np.minimum(np.searchsorted(widespread, runs), len(widespread) - 1)
+            count = np.where(widespread[place] == runs, counts[place], 0)
+            first = runs[np.lexsort((runs, count))[:len(runs) - math.ceil(len(runs) * similarity - 1e-9) + 1]]
+            firsts.append(first)
+            sizes.append((len(runs), len(first)))
+        n_runs, n_first = np.array(sizes, np.int64).reshape(-1, 2).T
+        at = np.arange(n_first.sum()) - np.repeat(np.cumsum(n_first) - n_first, n_first)
+        n_runs = np.repeat(n_runs, n_first)
+        text = pa.array(np.repeat(np.arange(len(n_first)), n_first))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0).take(text), batch.column(2).take(text), pa.array(n_runs), pa.array(n_runs - at),
+             pa.array(np.concatenate(firsts))], ["text_key", "group", "n_runs", "left", "run"])
 
 
 def _split(members: DataFrame, key: str) -> DataFrame:
@@ -183,22 +201,17 @@ def _with_another_member(members: DataFrame, similarity: float) -> DataFrame:
 def sharing_rare_runs(texts: DataFrame, coded: DataFrame, similarity: float) -> DataFrame:
     """Pairs (a, b) of texts in different groups that can share enough of their runs.
 
-    Two texts with the share ``similarity`` of their runs in common also have one in
-    common among the rarest few of each: all but that share, and one more. Pairing
-    on those alone leaves out texts that have only a widespread passage in common.
+    Whatever fixed order the runs are put in, two texts with the share ``similarity`` of their
+    runs in common also have one in common among the first few of each: all but that share, and
+    one more. With widespread runs last, texts that have only a common passage in common are not paired.
     """
-    runs = (coded.join(texts.select("text_key"), "text_key", "left_semi").select("text_key", "coded")
-            .mapInArrow(_run_task, "text_key long, runs array<long>")
-            .select("text_key", F.explode("runs").alias("run")))
-    counts = runs.groupBy("run").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    n_runs = F.greatest(F.col("n_words") - (RUN_WORDS - 1), F.lit(1))
-    spare = F.size("held") - F.ceil(n_runs * similarity - 1e-9) + 1
-    rarest = (runs.join(counts, "run").groupBy("text_key")
-              .agg(F.sort_array(F.collect_list(F.struct("n", "run"))).alias("held")).join(texts, "text_key")
-              .select("text_key", "group", n_runs.alias("n_runs"), F.size("held").alias("n_held"),
-                      F.posexplode(F.slice("held", 1, F.greatest(spare, F.lit(0)).cast("int"))).alias("at", "rare"))
-              .select("text_key", "group", "n_runs", (F.col("n_held") - F.col("at")).alias("left"), "rare.run"))
-    members = _split(staged(rarest), "run")
+    own = staged(coded.join(texts.select("text_key", "group"), "text_key").select("text_key", "coded", "group"))
+    common = (own.mapInArrow(_run_task, "run long").groupBy("run").agg(F.count(F.lit(1)).alias("n"))
+              .filter(F.col("n") > WIDESPREAD).orderBy(F.desc("n"), "run").limit(MOST_WIDESPREAD).toPandas().sort_values("run"))
+    widespread, counts = (np.append(common[c].to_numpy(np.int64), last) for c, last in (("run", (1 << 63) - 1), ("n", 0)))
+    firsts = own.mapInArrow(lambda batches: _first_runs_task(batches, widespread, counts, similarity),
+                            "text_key long, group long, n_runs long, left long, run long")
+    members = _split(staged(firsts), "run")
     x, y = members.alias("x"), members.alias("y")
     # At the first run that two texts share, all they have in common is still ahead in both.
     needed = (F.col("x.n_runs") + F.col("y.n_runs")) * (similarity / (1 + similarity)) - 1e-9

@@ -24,40 +24,14 @@ from pyspark.sql import functions as F
 
 from ..session import scratch_dir, ship_package, staged
 from .files import file_system
+from .word_hashes import chunks, mixed, powers, word_hashes
 
 WINDOW = 13
 KEY_WORDS = 5
-# Bytes of text that a task works on at once; a longer text is taken alone.
-CHUNK_BYTES = 2 << 20
 # Rows with a null id count as the last document.
 NO_ID = (1 << 63) - 1
 
-_ODD = 0x9E3779B97F4A7C15
-_RANDOM = np.random.default_rng(13)
-_BYTES = _RANDOM.integers(1, 1 << 63, 256, dtype=np.uint64)
-_BYTES[[9, 10, 11, 12, 13, 32]] = 0
-_PLACES = _RANDOM.integers(1, 1 << 63, KEY_WORDS, dtype=np.uint64) | np.uint64(1)
-
-
-def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(32))) * np.uint64(_ODD)
-    return x ^ (x >> np.uint64(29))
-
-
-class _Powers:
-    """Powers of an odd number and of its inverse, modulo 2^64."""
-
-    def __init__(self):
-        self.up = self.down = np.ones(1, np.uint64)
-
-    def __call__(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if n > len(self.up):
-            self.up, self.down = (np.multiply.accumulate(np.concatenate(
-                [np.ones(1, np.uint64), np.full(n - 1, base, np.uint64)])) for base in (_ODD, pow(_ODD, -1, 1 << 64)))
-        return self.up[:n], self.down[:n]
-
-
-_powers = _Powers()
+_PLACES = np.random.default_rng(17).integers(1, 1 << 63, KEY_WORDS, dtype=np.uint64) | np.uint64(1)
 
 
 class Passages:
@@ -69,14 +43,7 @@ class Passages:
     """
 
     def __init__(self, texts: list[bytes]):
-        self.data = b" " + b" ".join(texts) + b" "
-        values = _BYTES[np.frombuffer(self.data, np.uint8)]
-        inside = values != 0
-        self.at = np.flatnonzero(inside[1:] & ~inside[:-1]) + 1
-        offsets = np.cumsum([1] + [len(t) + 1 for t in texts])
-        self.bounds = np.searchsorted(self.at, offsets)
-        up, down = _powers(len(values))
-        words = _mixed(np.add.reduceat(values * up, self.at) * down[self.at]) if len(self.at) else np.zeros(0, np.uint64)
+        self.data, self.at, words, self.bounds = word_hashes(texts)
         self._runs(words)
 
     def _runs(self, words: np.ndarray) -> None:
@@ -88,7 +55,7 @@ class Passages:
             self.text = self.start = self.count = np.zeros(0, np.int64)
             return
         some = len(words) - KEY_WORDS + 1
-        low = _mixed(sum(words[k:k + some] * place for k, place in enumerate(_PLACES)))
+        low = mixed(sum(words[k:k + some] * place for k, place in enumerate(_PLACES)))
         width, wanted = 1, WINDOW - KEY_WORDS + 1
         while width < wanted:
             step = min(width, wanted - width)
@@ -98,10 +65,10 @@ class Passages:
         first = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (at[1:] != at[:-1] + 1)]))
         self.key, self.start, self.text = key[first].view(np.int64), at[first], text[at[first]]
         self.count = np.diff(first, append=len(at))
-        up, down = _powers(len(words) + 1)
+        up, down = powers(len(words) + 1)
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * up[:-1])])
         end = self.start + self.count + WINDOW - 1
-        self.content = _mixed((sums[end] - sums[self.start]) * down[self.start]).view(np.int64)
+        self.content = mixed((sums[end] - sums[self.start]) * down[self.start]).view(np.int64)
 
     def passage(self, run: int) -> bytes:
         """The text of a run's windows."""
@@ -117,10 +84,8 @@ def _chunks(path: str) -> Iterator[tuple[list, np.ndarray, list[bytes]]]:
             ids, texts = batch.column(0), batch.column(1).cast(pa.binary()).to_pylist()
             order = ids.fill_null(NO_ID).to_numpy()
             ids = ids.to_pylist()
-            chunk = np.cumsum([len(t) for t in texts]) // CHUNK_BYTES
-            edges = [0, *(np.flatnonzero(np.diff(chunk)) + 1).tolist(), len(texts)]
-            for a, b in zip(edges, edges[1:]):
-                yield ids[a:b], order[a:b], texts[a:b]
+            for some in chunks(texts):
+                yield ids[some], order[some], texts[some]
 
 
 def _keys_task(batches) -> Iterator[pa.RecordBatch]:
