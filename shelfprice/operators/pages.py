@@ -63,9 +63,9 @@ def meta_content(body: Column, prop: str) -> Column:
 
 
 def exact_cents(amount: Column) -> Column:
-    """A decimal amount as exact integer cents (19.99 -> 1999); null if not a number."""
+    """A decimal amount as exact integer cents (19.99 -> 1999); null if it is not a whole number of them."""
     a = F.trim(amount)
-    return F.when(a.rlike(r"^[0-9]+(\.[0-9]+)?$"),
+    return F.when(a.rlike(r"^[0-9]+(\.[0-9]{1,2}0*)?$"),
                   (a.try_cast("decimal(20,2)") * F.lit(100)).cast("bigint"))
 
 
@@ -318,10 +318,12 @@ def markup_offer_fields(m: Column) -> dict[str, Column]:
     """Typed EAN, price, stock, name and image from the selector texts of a markup page."""
     cents = peso_text_cents(m["price_text"])
     missing_ean = m["ean"].isNull() | (m["ean"] == "")
+    # An element without text is as good as none.
+    priced = F.coalesce(~m["price_text"].rlike(r"^\s*$"), F.lit(False))
     return {"ean": F.when(~missing_ean, m["ean"]), "cents": cents, "in_stock": ~m["not_available"],
             "name": m["name"], "image": m["image"],
             "error": F.when(missing_ean, F.lit("no ean"))
-            .when(m["price_text"].isNotNull() & cents.isNull(), F.lit("bad price"))}
+            .when(priced & cents.isNull(), F.lit("bad price"))}
 
 
 def page_markup_offers(pages: DataFrame) -> DataFrame:

@@ -106,8 +106,7 @@ def product_search(products: DataFrame, scores: DataFrame) -> DataFrame:
     per_product = (products.groupBy("id_producto")
                    .agg(F.count(F.lit(1)).alias("n_merchants"),
                         F.array_sort(F.collect_set("productos_descripcion")).alias("descriptions"),
-                        F.array_sort(F.collect_set(F.coalesce("productos_marca", F.lit(""))))
-                        .alias("brands")))
+                        F.array_sort(F.collect_set("productos_marca")).alias("brands")))
     labels = brand_rollup(products).select("id_producto", F.col("label").alias("brand_label"))
     best = (scores.filter(F.col("score") > 0).groupBy("query_id", "id_producto")
             .agg(F.max("score").alias("score")))

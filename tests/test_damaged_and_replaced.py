@@ -8,7 +8,7 @@ import os
 import zipfile
 from decimal import Decimal
 
-from shelfprice.operators import pages, prices
+from shelfprice.operators import pages, prices, search
 from shelfprice.sources.archives import archive_expand, damaged_datasets, feed_decode
 
 
@@ -83,3 +83,25 @@ def test_a_date_with_nothing_left_is_empty(spark, small, tmp_path):
     assert loaded_dates(spark, root) and lake_table(spark, root, "prices").count() > 0
     feed_load(spark, lines.filter("file = 'productos.csv'"), rules, root)
     assert loaded_dates(spark, root) == [] and lake_table(spark, root, "prices").count() == 0
+
+
+def test_prices_are_whole_cents_and_an_empty_one_is_none(spark):
+    amounts = ["19.99", "19.990", "19.999", "20", "x", ""]
+    pages_with = [(i, 200, f'<meta property="product:price:amount" content="{a}"/><meta property="product:availability" content="oos"/>')
+                  for i, a in enumerate(amounts)]
+    table = spark.createDataFrame(pages_with, "capture_id long, status int, body string")
+    got = sorted(pages.page_meta_offers(table).select("capture_id", "cents", "error").collect())
+    assert [tuple(r)[1:] for r in got] == [(1999, None), (1999, None), (None, "bad price"), (2000, None)] + [(None, "bad price")] * 2
+    texts = [(" ", None), ("$1.234,56", None), (None, None), ("soon", "bad price")]
+    fields = spark.createDataFrame([("779", t, False, "n", "i") for t, _ in texts], pages.MARKUP_TYPE)
+    typed = pages.markup_offer_fields({c: fields[c] for c in fields.columns})
+    assert [tuple(r) for r in fields.select(typed["cents"], typed["error"]).collect()] == [
+        (123456 if t == "$1.234,56" else None, error) for t, error in texts]
+
+
+def test_a_product_without_brand_has_none_in_its_answer(spark):
+    products = spark.createDataFrame([(1, 7, "a", None), (2, 7, "b", "X")], "id_comercio int, id_producto long, "
+                                     "productos_descripcion string, productos_marca string")
+    scores = spark.createDataFrame([(1, 1, 7, 2.0)], "query_id long, id_comercio int, id_producto long, score double")
+    answer = search.product_search(products, scores).first()
+    assert (answer.descriptions, answer.brands, answer.n_merchants) == (["a", "b"], ["X"], 2)
