@@ -5,11 +5,14 @@ import random
 import zlib
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES, keep_one_of_each_class, run
 from shelfprice.llm import lm_scoring
-from shelfprice.llm.lm_scoring import phrase_keys, score_texts
+from shelfprice.llm.lm_scoring import score_texts
 from shelfprice.llm.near_duplicates import near_duplicates, sharing_rare_runs
 
 
@@ -109,19 +112,60 @@ def test_word_order_counts(spark):
     assert len(score) == 22 and score[100] > score[101] / 2
 
 
-def test_phrases_are_told_apart_and_counted_over_all_groups(spark, monkeypatch):
-    texts = [[b"a", b"b", b"a", b"b"], [b"b", b"a"], [b"a", b"b"]]
-    keys = phrase_keys(texts)
-    assert keys[1][3] == keys[1][5] == keys[1][13] != keys[1][9] and keys[2][3] == keys[2][13] != keys[2][5]
-    assert set(keys.ravel()) == set(phrase_keys(texts[::-1]).ravel())
-    rng = random.Random(5)
-    docs = spark.createDataFrame([(i, " ".join(rng.choices("abcdefgh", k=30))) for i in range(200)],
-                                 "doc_id long, text string").coalesce(1)
-    scores = lambda: {r.doc_id: r.score for r in score_texts(docs).collect()}
-    whole = scores()
-    monkeypatch.setattr(lm_scoring, "GROUP_BYTES", 1000)
-    parts = scores()
-    assert whole.keys() == parts.keys() and all(abs(whole[i] - parts[i]) < 1e-6 for i in whole)
+def test_scores_equal_a_bit_by_bit_calculation():
+    """Counts under spelled-out contexts, one decision at a time, with the mixer's weights and curve."""
+    texts = ["one two one two three", "two one  TWO", None, "", "one zwölf one two"]
+    vocabulary = ["two", "one"]
+
+    def decisions(text):
+        words = [*(text or "").lower().split(), None]
+        rank = lambda w: 0 if w is None else vocabulary.index(w) + 1 if w in vocabulary else -1
+        last, before = "start", "before the start"
+        for word in words:
+            r = rank(word)
+            size = 31 if r < 0 else r.bit_length()
+            code = f"{size:05b}" + (f"{r:b}"[1:] if r > 0 else "")
+            for i, bit in enumerate(code):
+                yield [(k, c, code[:i]) for k, c in enumerate([0, last, (last, before), before])], int(bit), 0
+            data = (word + " ").encode() if r < 0 else b""
+            for at, byte in enumerate(data):
+                for i, bit in enumerate(f"{byte:08b}"):
+                    preceding = [(bytes(5) + data[:at])[-n:] for n in (1, 2, 3, 5)]
+                    yield [(k, c, f"{byte:08b}"[:i]) for k, c in enumerate(preceding)], int(bit), 1
+            last, before = r, last
+
+    counts = Counter((c, bit) for text in texts for contexts, bit, _ in decisions(text) for c in contexts)
+    column = pa.RecordBatch.from_arrays([pa.array(texts)], ["text"])
+    words = pa.array(vocabulary, pa.large_string())
+    held = {b.column(0)[0].as_py(): b.column(1)[0].as_py() for b in lm_scoring._count_decisions([column], words, 20)}
+    table = lm_scoring.odds(np.frombuffer(b"".join(held[k] for k in sorted(held) if k >= 0), np.uint32))
+    rng = np.random.default_rng(1)
+    mixer = lm_scoring.Mixer(rng.random((lm_scoring.GATES, 4)).astype(np.float32))
+    mixer.seen += rng.integers(0, 50, len(mixer.seen))
+    model = lm_scoring.LanguageModel(words, np.zeros(3), table, mixer, True)
+    ranks, by_text, outside, _ = lm_scoring.ranked(column.column(0), words)
+    got = model.log10(lm_scoring.Decisions.of(ranks, by_text, outside), len(texts))
+
+    curve = mixer.curve().reshape(lm_scoring.GATES, -1, 2)
+    for text, score in zip(texts, got):
+        want = 0
+        for contexts, bit, gate in decisions(text):
+            mixed = []
+            for c in contexts:
+                no, yes = counts[c, 0], counts[c, 1]
+                gate = 2 * gate + (no + yes >= 2)
+                mixed.append(round(256 * min(12, max(-12, math.log((yes + 0.05) / (no + 0.05))))) / 256)
+            total = sum(w * x for w, x in zip(mixer.weights[gate].tolist(), mixed))
+            want += curve[gate, int((min(8, max(-8, total)) + 8) * 16 + 0.5), bit]
+        assert score == pytest.approx(want, abs=1e-6)
+
+
+def test_scores_without_training_texts_or_rows(spark):
+    docs = spark.createDataFrame([(1, "a b", 5.0), (1, None, None)], "doc_id long, text string, score double")
+    rows = score_texts(docs, F.lit(True)).collect()
+    assert sorted((r.n_tokens, r.n_known, r.train_tokens) for r in rows) == [(1, 0, 0), (3, 0, 0)]
+    assert all(r.score < 0 and r.base_score == 0 for r in rows)
+    assert score_texts(docs.limit(0)).count() == 0
 
 
 def test_different_texts_under_null_and_repeated_ids_are_kept(spark):
