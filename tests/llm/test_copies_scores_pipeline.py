@@ -126,11 +126,11 @@ def test_scores_equal_a_bit_by_bit_calculation():
             size = 31 if r < 0 else r.bit_length()
             code = f"{size:05b}" + (f"{r:b}"[1:] if r > 0 else "")
             for i, bit in enumerate(code):
-                yield [(k, c, code[:i]) for k, c in enumerate([0, last, (last, before), before])], int(bit), 0
+                yield [(k, c, code[:i]) for k, c in enumerate([0, last, (last, before)])], int(bit), 0
             data = (word + " ").encode() if r < 0 else b""
             for at, byte in enumerate(data):
                 for i, bit in enumerate(f"{byte:08b}"):
-                    preceding = [(bytes(5) + data[:at])[-n:] for n in (1, 2, 3, 5)]
+                    preceding = [(bytes(4) + data[:at])[-n:] for n in (1, 2, 4)]
                     yield [(k, c, f"{byte:08b}"[:i]) for k, c in enumerate(preceding)], int(bit), 1
             last, before = r, last
 
@@ -140,7 +140,7 @@ def test_scores_equal_a_bit_by_bit_calculation():
     held = {b.column(0)[0].as_py(): b.column(1)[0].as_py() for b in lm_scoring._count_decisions([column], words, 20)}
     table = lm_scoring.odds(np.frombuffer(b"".join(held[k] for k in sorted(held) if k >= 0), np.uint32))
     rng = np.random.default_rng(1)
-    mixer = lm_scoring.Mixer(rng.random((lm_scoring.GATES, 4)).astype(np.float32))
+    mixer = lm_scoring.Mixer(rng.random((lm_scoring.GATES, 3)).astype(np.float32))
     mixer.seen += rng.integers(0, 50, len(mixer.seen))
     model = lm_scoring.LanguageModel(words, np.zeros(3), table, mixer, True)
     ranks, by_text, outside, _ = lm_scoring.ranked(column.column(0), words)
