@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.joins import bounded_broadcast
 from ..functions.ranking import row_number_spread
+from ..session import staged
 
 K1 = 1.2
 B = 0.75
@@ -53,6 +54,20 @@ def query_terms(queries: DataFrame) -> DataFrame:
             .distinct())
 
 
+# Matches that one task finds, about.
+MATCHES_PER_TASK = 1 << 20
+
+
+def _tasks(df: DataFrame, matches: int | None) -> int:
+    return max(df.sparkSession.sparkContext.defaultParallelism, (matches or 0) // MATCHES_PER_TASK + 1)
+
+
+def _questions(queries: DataFrame) -> DataFrame:
+    """Each query with its distinct tokens in order, as one text."""
+    return staged(query_terms(queries).groupBy("query_id")
+                  .agg(F.array_join(F.array_sort(F.collect_set("term")), " ").alias("question")))
+
+
 # A query batch with at most this many distinct terms has them pushed into the
 # postings scan as an IN filter (row groups of sorted postings are skipped).
 MAX_PUSHED_TERMS = 10_000
@@ -138,20 +153,27 @@ def search_index_update(index: DataFrame, upserts: DataFrame, deleted_ids: DataF
 def search_all_terms(obs: DataFrame, queries: DataFrame, limit: int = 100) -> DataFrame:
     """Up to ``limit`` smallest EANs whose name has every query word, shown by newest named rows."""
     named = obs.filter(F.col("name").isNotNull())
-    postings = named.select("id", "ean", F.explode(F.array_distinct(tokens(F.col("name")))).alias("term"))
-    qt = query_terms(queries)
-    n_terms = qt.groupBy("query_id").agg(F.count(F.lit(1)).alias("_n"))
-    matched = (postings.join(bounded_broadcast(qt), "term")
-               .groupBy("query_id", "id", "ean").agg(F.count(F.lit(1)).alias("_m"))
-               .join(bounded_broadcast(n_terms), "query_id")
-               .filter((F.col("_m") == F.col("_n")) & (F.col("ean") != ""))
-               .select("query_id", "ean").distinct())
-    w = Window.partitionBy("query_id").orderBy("ean")
-    top = matched.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= limit).drop("_r")
-    newest = named.join(top.select("ean").distinct(), "ean", "left_semi")
-    last = newest.groupBy("ean").agg(F.max("fetched_at").alias("fetched_at"))
-    shown = newest.join(last, ["ean", "fetched_at"], "left_semi")
-    return top.join(shown, "ean").select("query_id", "ean", "id", "fetched_at", "name", "image_url",
+    # An EAN is observed again and again under few names; each name is searched once.
+    names = staged(named.filter(F.col("ean") != "").select("ean", "name").distinct()
+                   .select("ean", F.array_distinct(tokens(F.col("name"))).alias("words")))
+    asked = _questions(queries)
+    terms = (asked.select("question").distinct().withColumn("wanted", F.split("question", " "))
+             .withColumn("term", F.explode("wanted")))
+    counts = names.select(F.explode("words").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+    # A name with every word has the rarest one, so only names with that are looked at.
+    rarest = staged(terms.join(counts, "term", "left").groupBy("question", "wanted")
+                    .agg(F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "term")).alias("_t"))
+                    .select("question", "wanted", "_t.term", "_t.n"))
+    tasks = _tasks(names, rarest.agg(F.sum("n")).first()[0])
+    matched = (names.repartition(tasks, "ean").withColumn("term", F.explode("words"))
+               .join(bounded_broadcast(rarest), "term").filter(F.size(F.array_except("wanted", "words")) == 0)
+               .select("question", "ean").distinct())
+    w = Window.partitionBy("question").orderBy("ean")
+    top = staged(matched.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= limit).drop("_r"))
+    last = staged(named.join(bounded_broadcast(top.select("ean").distinct()), "ean", "left_semi")
+                  .groupBy("ean").agg(F.max("fetched_at").alias("fetched_at")))
+    shown = named.join(bounded_broadcast(last), ["ean", "fetched_at"], "left_semi")
+    return top.join(bounded_broadcast(asked), "question").join(shown, "ean").select("query_id", "ean", "id", "fetched_at", "name", "image_url",
                                          "precio_centavos")
 
 

@@ -170,3 +170,20 @@ def test_bm25_same_with_and_without_pushed_terms(spark, small, monkeypatch):
     monkeypatch.setattr(SR, "MAX_PUSHED_TERMS", 0)
     unpushed = sorted(map(tuple, web.search_bm25(spark, small).collect()))
     assert pushed == unpushed and pushed
+
+
+def _plan(df):
+    return df._jdf.queryExecution().toString()
+
+
+def test_all_terms_search_does_not_shuffle_matches_by_query(spark):
+    obs = spark.createDataFrame(
+        [(i, f"{i:02d}", dt.datetime(2024, 9, 1), name, None, 1) for i, name in
+         enumerate(["red tea", "Tea, red", "red wine", "tea", "tea red tea"])],
+        "id long, ean string, fetched_at timestamp, name string, image_url string, precio_centavos long")
+    queries = spark.createDataFrame([(1, "red tea"), (2, "TEA red"), (3, "red"), (4, "beer tea"), (5, "?")],
+                                    "query_id long, text string")
+    found = SR.search_all_terms(obs, queries, 2)
+    assert "hashpartitioning(query_id" not in _plan(found)
+    assert sorted((r.query_id, r.ean) for r in found.collect()) == [
+        (1, "00"), (1, "01"), (2, "00"), (2, "01"), (3, "00"), (3, "01")]
