@@ -2,9 +2,9 @@
 
 Tokens: text lower-cased, á é í ó ú ü ñ folded to a e i o u u n, then maximal
 runs of ``[a-z0-9]``. Queries come as a table ``(query_id, text)``, so one job
-answers many. Query terms are joined to postings (broadcast when the query
-batch is small), so a very common term never forces one task to hold all its
-postings.
+answers many, and queries with the same words are answered once. What is searched is dealt
+out by product, over more tasks the more there is to find, and meets the broadcast query
+terms there: matches are never shuffled by term, and no task holds all of a common one.
 """
 
 from __future__ import annotations
@@ -82,9 +82,13 @@ def search_bm25(postings: DataFrame, stats: DataFrame, queries: DataFrame, key:
     if len(terms) <= MAX_PUSHED_TERMS:
         p = p.filter(F.col("term").isin(terms))
     st = stats.filter(F.col("field") == field).select("n_docs", "avg_len").first()
+    asked = _questions(queries)
     df = p.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    qt = bounded_broadcast(query_terms(queries))
-    hits = (p.join(qt, "term").join(df, "term")
+    asked_terms = staged(asked.groupBy("question").agg(F.count(F.lit(1)).alias("n_queries"))
+                         .withColumn("term", F.explode(F.split("question", " "))).join(df, "term"))
+    tasks = _tasks(p, asked_terms.agg(F.sum(F.col("df") * F.col("n_queries"))).first()[0])
+    # Postings of a document lie together, so its matches are summed where they are found.
+    hits = (p.repartition(tasks, key[-1]).join(bounded_broadcast(asked_terms), "term")
             .withColumn("n_docs", F.lit(st["n_docs"] if st else 0))
             .withColumn("avg_len", F.lit(float(st["avg_len"] or 0.0) if st else 0.0)))
     n = F.col("n_docs").cast("double")
@@ -92,7 +96,8 @@ def search_bm25(postings: DataFrame, stats: DataFrame, queries: DataFrame, key:
     tf = F.col("tf").cast("double")
     norm = tf + F.lit(K1) * (F.lit(1 - B) + F.lit(B) * F.col("doc_len") / F.col("avg_len"))
     part = idf * tf * F.lit(K1 + 1) / norm
-    return (hits.groupBy("query_id", *key).agg(F.sum(part).alias("_s"))
+    return (hits.groupBy("question", *key).agg(F.sum(part).alias("_s"))
+            .join(bounded_broadcast(asked), "question")
             .select("query_id", *key, F.round("_s", 6).alias("score")))
 
 

@@ -187,3 +187,16 @@ def test_all_terms_search_does_not_shuffle_matches_by_query(spark):
     assert "hashpartitioning(query_id" not in _plan(found)
     assert sorted((r.query_id, r.ean) for r in found.collect()) == [
         (1, "00"), (1, "01"), (2, "00"), (2, "01"), (3, "00"), (3, "01")]
+
+
+def test_scores_are_summed_where_matches_are_found(spark):
+    key = ["id_comercio", "id_producto"]
+    catalog = spark.createDataFrame([(1, 1, "red tea"), (1, 2, "tea"), (2, 2, "wine")],
+                                    "id_comercio int, id_producto long, text string")
+    postings, stats = SR.search_index_build(catalog, key, {"description": "text"})
+    queries = spark.createDataFrame([(1, "tea red"), (2, "Red tea"), (3, "beer")], "query_id long, text string")
+    scores = SR.search_bm25(postings, stats, queries, key)
+    assert "hashpartitioning(query_id" not in _plan(scores)
+    got = {(r.query_id, r.id_comercio, r.id_producto): r.score for r in scores.collect()}
+    assert set(got) == {(1, 1, 1), (1, 1, 2), (2, 1, 1), (2, 1, 2)}
+    assert got[1, 1, 1] == got[2, 1, 1] > got[1, 1, 2] > 0
