@@ -10,7 +10,7 @@ from .joins import bounded_broadcast
 
 
 def row_number_spread(df: DataFrame, group_cols: list[str], order: list[Column],
-                      name: str = "rank") -> DataFrame:
+                      name: str = "rank", tasks: int | None = None) -> DataFrame:
     """Add ``name``: 1-based position of each row in its group under ``order``.
 
     ``order`` must make the order total inside a group (end it with a unique
@@ -21,12 +21,14 @@ def row_number_spread(df: DataFrame, group_cols: list[str], order: list[Column],
     small table of per-(group, partition) counts, bounded by groups plus
     partitions, gives each partition's offset within the group.
 
+    ``tasks`` sets how many tasks sort the rows, if not the session's default.
+
     The tagged rows are checkpointed (reliably, under the session's checkpoint
     folder) so partition indexes and positions cannot change if a lost executor
     forces part of the plan to run again.
     """
     keys = [F.col(c).asc() for c in group_cols] + list(order)
-    tagged = staged(df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    tagged = staged(df.repartitionByRange(*[tasks] * (tasks is not None), *keys).sortWithinPartitions(*keys)
                     .withColumn("_pid", F.spark_partition_id())
                     .withColumn("_mid", F.monotonically_increasing_id()))
     runs = tagged.groupBy(*group_cols, "_pid").agg(F.count(F.lit(1)).alias("_c"),

@@ -128,10 +128,11 @@ def product_search(products: DataFrame, scores: DataFrame) -> DataFrame:
                         F.array_sort(F.collect_set("productos_descripcion")).alias("descriptions"),
                         F.array_sort(F.collect_set("productos_marca")).alias("brands")))
     labels = brand_rollup(products).select("id_producto", F.col("label").alias("brand_label"))
-    best = (scores.filter(F.col("score") > 0).groupBy("query_id", "id_producto")
-            .agg(F.max("score").alias("score")))
+    best = staged(scores.filter(F.col("score") > 0).groupBy("query_id", "id_producto")
+                  .agg(F.max("score").alias("score")))
     j = best.join(per_product, "id_producto").join(labels, "id_producto")
-    ranked = row_number_spread(j, ["query_id"], [F.desc("n_merchants"), F.desc("score"), F.asc("id_producto")])
+    ranked = row_number_spread(j, ["query_id"], [F.desc("n_merchants"), F.desc("score"), F.asc("id_producto")],
+                               tasks=_tasks(best, best.count()))
     return ranked.withColumn("rank", F.col("rank").cast("int")).select(
         "query_id", "id_producto", F.round("score", 6).alias("score"), "n_merchants", "descriptions",
         "brands", "brand_label", "rank")
