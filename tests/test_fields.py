@@ -40,3 +40,10 @@ def test_dates_and_merchant_from_names(spark):
     got = df.select(FX.first_date_in("n").alias("d"), FX.merchant_id_in("n").alias("m")).collect()
     assert str(got[0].d) == "2024-09-01" and got[0].m == 10
     assert got[1].d is None and got[1].m is None
+
+
+def test_fields_of_a_line_without_quotes_are_not_unquoted_one_by_one(spark):
+    df = spark.createDataFrame([("a|b",), ('a|"b"',), (None,)], ["t"])
+    plan = df.select(FX.split_fields("t").alias("f"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Contains(t") < plan.index("transform(")
+    assert [r.f for r in df.select(FX.split_fields("t").alias("f")).collect()] == [["a", "b"], ["a", "b"], None]
