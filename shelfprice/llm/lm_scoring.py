@@ -36,9 +36,8 @@ OUTSIDE = (1 << CLASS_BITS) - 1
 # Slots of a context table: one for 16 to 32 training tokens. Counting takes 24 bytes of memory for each.
 TOKENS_PER_SLOT_BITS = 5
 SMALLEST_TABLE, LARGEST_TABLE = 16, 24
-# Words or bytes decided at once, and how many such blocks are counted for each one learned from.
+# Words or bytes decided at once.
 BLOCK = 1 << 15
-BLOCKS_PER_LESSON = 16
 LESSON_STEP = 4096
 # Which contexts are known, for ranks and for bytes.
 GATES = 2 << CONTEXTS
@@ -249,20 +248,17 @@ def _part_batch(part: int, counts: np.ndarray) -> pa.RecordBatch:
 
 def _count_decisions(batches, words: pa.Array, table_bits: int):
     """The outcomes in every slot over one task's texts, and what its mixer learned on the way."""
-    counts, mixer, n = np.zeros(CONTEXTS << table_bits + 1, np.uint32), Mixer(), 0
-    one = np.uint32(1)
+    counts, mixer = np.zeros(CONTEXTS << table_bits + 1, np.uint32), Mixer()
+    pairs, one = counts.view(np.uint64), np.uint32(1)
     for batch in _pieces(batches, 0):
         ranks, by_text, outside, _ = ranked(batch.column(0), words)
         for _, _, slots, bits, spelled in Decisions.of(ranks, by_text, outside).blocks(table_bits):
-            n += 1
-            if n % BLOCKS_PER_LESSON == 0:
-                pairs = counts.reshape(-1, 2)
-                mixer.learn([odds(pairs.take(s, axis=0)) for s in slots], bits, spelled)
+            mixer.learn([odds(pairs.take(s).view(np.uint32)) for s in slots], bits, spelled)
             slots += slots
             slots += bits
             for s in slots:
                 np.add.at(counts, s, one)
-    if n:
+    if mixer.learned.any():
         yield _part_batch(LESSONS, mixer.lessons())
         for at in range(0, len(counts), 2 * PART_SLOTS):
             yield _part_batch(at // (2 * PART_SLOTS), counts[at:at + 2 * PART_SLOTS])

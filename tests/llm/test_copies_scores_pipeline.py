@@ -183,3 +183,12 @@ def test_pipeline_stages(spark, data_dir):
         assert kept.columns == docs.columns and 0 < kept.count() < docs.count()
         docs = kept
     assert run(spark, f"{data_dir}/sf0.001").agg({"n_tokens": "max"}).first()[0] <= 2048
+
+
+def test_mixer_learns_from_every_decision():
+    texts = pa.RecordBatch.from_arrays([pa.array(["one two three " * 9000, "two"])], ["text"])
+    parts = {b.column(0)[0].as_py(): b.column(1)[0].as_py()
+             for b in lm_scoring._count_decisions([texts], pa.array(["two", "one"], pa.large_string()), 16)}
+    counted = np.frombuffer(b"".join(held for part, held in parts.items() if part >= 0), np.uint32).sum()
+    learned = lm_scoring.Mixer.of_lessons(np.frombuffer(parts[lm_scoring.LESSONS], float)).learned.sum()
+    assert learned == counted / lm_scoring.CONTEXTS > 0
