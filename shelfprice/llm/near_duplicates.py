@@ -14,6 +14,7 @@ import os
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +32,9 @@ MOST_SEEN = 1 << 18
 # them, so the most widespread of them are enough: at most 16 MB.
 WIDESPREAD = 10
 MOST_WIDESPREAD = 1 << 20
+# Most bits of the table that tells which runs texts of several groups have: 16 MB.
+MOST_SHARED_BITS = 1 << 27
+_BITMAP_BYTES = 4096
 
 # Words are written as single characters from a range without surrogates.
 FIRST_CHAR, CHARS = 0x3400, 0xD800 - 0x3400
@@ -147,30 +151,37 @@ def _runs(coded: str) -> np.ndarray:
 
 
 def _run_task(batches):
-    """The labelled runs of coded texts."""
+    """The group and the labelled runs of coded texts."""
     for batch in batches:
         runs = pa.array([_runs(coded) for coded in batch.column(1).to_pylist()], pa.list_(pa.int64()))
-        yield pa.RecordBatch.from_arrays([runs.flatten()], ["run"])
+        yield pa.RecordBatch.from_arrays([batch.column(2).take(pc.list_parent_indices(runs)), runs.flatten()],
+                                         ["group", "run"])
 
 
-def _first_runs_task(batches, widespread: np.ndarray, counts: np.ndarray, similarity: float):
-    """The first runs of each text in an order that puts widespread ones last, and how many runs are left from each on."""
+def _first_runs_task(batches, shared: np.ndarray, widespread: np.ndarray, counts: np.ndarray, similarity: float):
+    """Those of each text's first runs that other groups may have, and how many runs are left from each on.
+
+    The order puts runs of one group first and widespread ones last.
+    """
     for batch in batches:
-        firsts, sizes = [np.zeros(0, np.int64)], []
+        firsts, left, sizes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], []
         for coded in batch.column(1).to_pylist():
             runs = _runs(coded)
+            bit = runs & (8 * len(shared) - 1)
+            elsewhere = (shared[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1
             place = np.minimum(np.searchsorted(widespread, runs), len(widespread) - 1)
             count = np.where(widespread[place] == runs, counts[place], 0)
-            first = runs[np.lexsort((runs, count))[:len(runs) - math.ceil(len(runs) * similarity - 1e-9) + 1]]
-            firsts.append(first)
-            sizes.append((len(runs), len(first)))
+            first = np.lexsort((runs, count, elsewhere))[:len(runs) - math.ceil(len(runs) * similarity - 1e-9) + 1]
+            at = np.flatnonzero(elsewhere[first])
+            firsts.append(runs[first[at]])
+            left.append(len(runs) - at)
+            sizes.append((len(runs), len(at)))
         n_runs, n_first = np.array(sizes, np.int64).reshape(-1, 2).T
-        at = np.arange(n_first.sum()) - np.repeat(np.cumsum(n_first) - n_first, n_first)
-        n_runs = np.repeat(n_runs, n_first)
         text = pa.array(np.repeat(np.arange(len(n_first)), n_first))
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0).take(text), batch.column(2).take(text), pa.array(n_runs), pa.array(n_runs - at),
-             pa.array(np.concatenate(firsts))], ["text_key", "group", "n_runs", "left", "run"])
+            [batch.column(0).take(text), batch.column(2).take(text), pa.array(np.repeat(n_runs, n_first)),
+             pa.array(np.concatenate(left)), pa.array(np.concatenate(firsts))],
+            ["text_key", "group", "n_runs", "left", "run"])
 
 
 def _split(members: DataFrame, key: str) -> DataFrame:
@@ -198,20 +209,41 @@ def _with_another_member(members: DataFrame, similarity: float) -> DataFrame:
             .select(F.least("text_key", "drawn.key").alias("a"), F.greatest("text_key", "drawn.key").alias("b")))
 
 
-def sharing_rare_runs(texts: DataFrame, coded: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (a, b) of texts in different groups that can share enough of their runs.
+def _shared_table(runs: DataFrame) -> np.ndarray:
+    """A bit for each of ``runs``, at the place its last bits name; other runs may fall on the same bit."""
+    bits = min(MOST_SHARED_BITS, max(8 * _BITMAP_BYTES, 1 << (8 * runs.count()).bit_length()))
+    at = F.col("run").bitwiseAND(F.lit(bits - 1)) + 1
+    parts = (runs.groupBy(F.bitmap_bucket_number(at).alias("part"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits")).collect())
+    table = np.zeros((bits // 8 // _BITMAP_BYTES, _BITMAP_BYTES), np.uint8)
+    for row in parts:
+        table[row["part"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    return table.ravel()
+
+
+def first_shared_runs(own: DataFrame, similarity: float) -> DataFrame:
+    """The first runs of texts (``text_key``, ``coded``, ``group``) by which they can meet texts of other groups.
 
     Whatever fixed order the runs are put in, two texts with the share ``similarity`` of their
     runs in common also have one in common among the first few of each: all but that share, and
-    one more. With widespread runs last, texts that have only a common passage in common are not paired.
+    one more. Runs that no other group has come first and are left out, so a text that has only
+    a common passage in common with others gives no row at all.
     """
-    own = staged(coded.join(texts.select("text_key", "group"), "text_key").select("text_key", "coded", "group"))
-    common = (own.mapInArrow(_run_task, "run long").groupBy("run").agg(F.count(F.lit(1)).alias("n"))
-              .filter(F.col("n") > WIDESPREAD).orderBy(F.desc("n"), "run").limit(MOST_WIDESPREAD).toPandas().sort_values("run"))
+    shared = staged(own.mapInArrow(_run_task, "group long, run long").groupBy("run")
+                    .agg(F.count(F.lit(1)).alias("n"), F.min("group").alias("g0"), F.max("group").alias("g1"))
+                    .filter("g0 != g1").select("run", "n"))
+    common = (shared.filter(F.col("n") > WIDESPREAD).orderBy(F.desc("n"), "run").limit(MOST_WIDESPREAD)
+              .toPandas().sort_values("run"))
     widespread, counts = (np.append(common[c].to_numpy(np.int64), last) for c, last in (("run", (1 << 63) - 1), ("n", 0)))
-    firsts = own.mapInArrow(lambda batches: _first_runs_task(batches, widespread, counts, similarity),
-                            "text_key long, group long, n_runs long, left long, run long")
-    members = _split(staged(firsts), "run")
+    table = _shared_table(shared)
+    return own.mapInArrow(lambda batches: _first_runs_task(batches, table, widespread, counts, similarity),
+                          "text_key long, group long, n_runs long, left long, run long")
+
+
+def sharing_rare_runs(texts: DataFrame, coded: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of texts in different groups that can share enough of their runs."""
+    own = staged(coded.join(texts.select("text_key", "group"), "text_key").select("text_key", "coded", "group"))
+    members = _split(staged(first_shared_runs(own, similarity)), "run")
     x, y = members.alias("x"), members.alias("y")
     # At the first run that two texts share, all they have in common is still ahead in both.
     needed = (F.col("x.n_runs") + F.col("y.n_runs")) * (similarity / (1 + similarity)) - 1e-9

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from corpus_pipeline import STAGES, keep_one_of_each_class, run
 from shelfprice.llm import lm_scoring
 from shelfprice.llm.lm_scoring import score_texts
-from shelfprice.llm.near_duplicates import near_duplicates, sharing_rare_runs
+from shelfprice.llm.near_duplicates import first_shared_runs, near_duplicates, sharing_rare_runs
 
 
 def word_distance(a, b):
@@ -83,6 +83,17 @@ def test_rare_runs_pair_all_texts_that_share_most_runs(spark):
     assert not any(j < 15 for _, j in found)
 
 
+def test_texts_with_only_a_passage_in_common_give_no_runs(spark):
+    """Made-up texts of single characters: many with one passage, of which two are near copies in different groups."""
+    rng = random.Random(5)
+    chars = lambda n: "".join(chr(0x4000 + rng.randrange(9000)) for _ in range(n))
+    passage = chars(60)
+    texts = [passage + chars(40) for _ in range(40)]
+    texts.append(texts[0][:-1] + chars(1))
+    own = spark.createDataFrame(list(enumerate(texts)), "text_key long, coded string").withColumn("group", F.col("text_key"))
+    assert {r.text_key for r in first_shared_runs(own, 0.8).collect()} == {0, 40}
+
+
 def test_scores(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/odd/documents.parquet")
     held = {r.doc_id: zlib.crc32(str("" if r.doc_id is None else r.doc_id).encode()) % 5 == 1 for r in docs.collect()}
