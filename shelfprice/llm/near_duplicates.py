@@ -25,6 +25,10 @@ RUN_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 40
 MINIMA = 4
+# Texts copied from Arrow at once, and bytes of text sketched at once: the arrays of a text's
+# hashes take many times its size, and a worker keeps the memory of its largest step.
+SKETCHED_ROWS = 1000
+SKETCHED_BYTES = 1 << 18
 # Hash values held at once for a very long text, and text keys remembered by a task.
 HELD_VALUES = 1 << 22
 MOST_SEEN = 1 << 18
@@ -82,7 +86,7 @@ def _sketch_task(batches):
     """A sketch of each text with a word; most copies within a task are sketched once."""
     seen: set[int] = set()
     kinds = (pa.int64(), pa.int32(), pa.string(), pa.list_(pa.int64()))
-    for batch in batches:
+    for batch in (whole.slice(at, SKETCHED_ROWS) for whole in batches for at in range(0, whole.num_rows, SKETCHED_ROWS)):
         new = {}
         for row, key in enumerate(batch.column(0).to_pylist()):
             if key not in seen:
@@ -92,7 +96,7 @@ def _sketch_task(batches):
         seen.update(new)
         texts = batch.column(1).take(pa.array(list(new.values()), pa.int64())).cast(pa.binary()).to_pylist()
         keys = list(new)
-        for some in chunks(texts):
+        for some in chunks(texts, SKETCHED_BYTES):
             _, _, hashes, bounds = word_hashes(texts[some])
             coded = (hashes % np.uint64(CHARS) + np.uint64(FIRST_CHAR)).astype("<u2")
             rows = [(key, b - a, coded[a:b].tobytes().decode("utf-16-le"), band_keys(labelled_runs(hashes[a:b])))

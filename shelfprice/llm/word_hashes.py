@@ -35,9 +35,9 @@ class _Powers:
 powers = _Powers()
 
 
-def chunks(texts: list[bytes]) -> Iterator[slice]:
-    """Neighbouring texts that are worked on together."""
-    chunk = np.cumsum([len(t) for t in texts]) // CHUNK_BYTES
+def chunks(texts: list[bytes], size: int = CHUNK_BYTES) -> Iterator[slice]:
+    """Neighbouring texts that are worked on together, about ``size`` bytes each time."""
+    chunk = np.cumsum([len(t) for t in texts]) // size
     edges = [0, *(np.flatnonzero(np.diff(chunk)) + 1).tolist(), len(texts)]
     return (slice(a, b) for a, b in zip(edges, edges[1:]) if b > a)
 

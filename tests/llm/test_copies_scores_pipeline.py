@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from corpus_pipeline import STAGES, keep_one_of_each_class, run
 from shelfprice.llm import lm_scoring
 from shelfprice.llm.lm_scoring import score_texts
-from shelfprice.llm.near_duplicates import first_shared_runs, near_duplicates, sharing_rare_runs
+from shelfprice.llm.near_duplicates import _sketch_task, first_shared_runs, near_duplicates, sharing_rare_runs
 
 
 def word_distance(a, b):
@@ -94,6 +95,17 @@ def test_texts_with_only_a_passage_in_common_give_no_runs(spark):
     assert {r.text_key for r in first_shared_runs(own, 0.8).collect()} == {0, 40}
 
 
+def test_sketches_take_little_memory_beside_their_texts():
+    texts = [" ".join(f"{i}w{k}" for k in range(400)) for i in range(3000)]
+    size = sum(map(len, texts))
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], ["text_key", "text"])
+    tracemalloc.start()
+    keys = [key for sketches in _sketch_task([batch]) for key in sketches.column(0).to_pylist()]
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert keys == list(range(len(texts))) and most < 4 * size
+
+
 def test_scores(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/odd/documents.parquet")
     held = {r.doc_id: zlib.crc32(str("" if r.doc_id is None else r.doc_id).encode()) % 5 == 1 for r in docs.collect()}
